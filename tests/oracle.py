@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -20,8 +21,10 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA:
         return (0, "")
+    if isinstance(v, int) and not isinstance(v, bool):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
@@ -31,12 +34,18 @@ def _norm(v, digits):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+        if isinstance(v, int) and not isinstance(v, bool):
+            v = float(v)
         if isinstance(v, float):
             return (0, "") if math.isnan(v) else (1, float(f"{v:.{digits}g}"))
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
     if v is pd.NaT:
         return (0, "")
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, datetime.datetime):
+        return (1, v.replace(tzinfo=None).isoformat())
     if isinstance(v, (list, tuple)):
         return (1, tuple(_norm(x, digits) for x in v))
     try:
