@@ -56,7 +56,7 @@ class LambertConic:
         y = rho0 - rho * math.cos(theta) + self.false_northing_m
         return x / self.unit_m, y / self.unit_m
 
-    def inverse(self, x: Column, y: Column, iterations: int = 8) -> tuple[Column, Column]:
+    def inverse(self, x: Column, y: Column, iterations: int = 1) -> tuple[Column, Column]:
         """(lon, lat) in degrees of projected (x, y) given in the input unit."""
         n, big_f, rho0 = self.constants()
         e = self.e
@@ -66,8 +66,17 @@ class LambertConic:
         rho = F.lit(sign) * F.sqrt(xm * xm + ym * ym)
         theta = F.atan2(F.lit(sign) * xm, F.lit(sign) * ym)
         t = F.pow(rho / F.lit(self.a * big_f), F.lit(1.0 / n))
-        phi = F.lit(math.pi / 2) - 2 * F.atan(t)
-        for _ in range(iterations):
+        # Latitude from the conformal latitude chi by Snyder's series (eq. 3-5), then one fixed-point
+        # step of eq. 7-9. Each step names its input only a few times, so the expression stays small.
+        chi = F.lit(math.pi / 2) - 2 * F.atan(t)
+        e2 = e * e
+        c2 = e2 / 2 + 5 * e2 ** 2 / 24 + e2 ** 3 / 12 + 13 * e2 ** 4 / 360
+        c4 = 7 * e2 ** 2 / 48 + 29 * e2 ** 3 / 240 + 811 * e2 ** 4 / 11520
+        c6 = 7 * e2 ** 3 / 120 + 81 * e2 ** 4 / 1120
+        c8 = 4279 * e2 ** 4 / 161280
+        phi = (chi + F.lit(c2) * F.sin(2 * chi) + F.lit(c4) * F.sin(4 * chi) + F.lit(c6) * F.sin(6 * chi)
+               + F.lit(c8) * F.sin(8 * chi))
+        for _ in range(max(iterations, 0)):
             es = F.lit(e) * F.sin(phi)
             phi = F.lit(math.pi / 2) - 2 * F.atan(t * F.pow((1 - es) / (1 + es), F.lit(e / 2)))
         lon = F.degrees(theta / F.lit(n)) + F.lit(self.lon0_deg)

@@ -47,8 +47,12 @@ def _relabel_roles(df: DataFrame, suffixes, labels) -> DataFrame:
 
 # --- yellow and green cleaning -----------------------------------------------------------------
 
-def yellow_cleaning_stages(trips: DataFrame, zones: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The yellow cleaning chain as named stages; each stage's frame is the input of the next."""
+def yellow_cleaning_stages(trips: DataFrame, zones: DataFrame, stage: bool = True) -> list[tuple[str, DataFrame]]:
+    """The yellow cleaning chain as named stages; each stage's frame is the input of the next.
+
+    With ``stage`` the de-duplicated rows are stored once (in the shared folder) before the
+    statistics are taken.
+    """
     stages = [("input", trips)]
     df = joins.join_zone_roles(trips, zones, TAXI_ZONE_ATTRIBUTES)
     df = clean.dedup_rows(df)
@@ -57,6 +61,10 @@ def yellow_cleaning_stages(trips: DataFrame, zones: DataFrame) -> list[tuple[str
     stages.append(("date_floor", df))
     df = _relabel_roles(df, TAXI_ZONE_ATTRIBUTES.values(), TAXI_SENTINEL_LABELS)
     df = impute.fill_constant(df, {"RatecodeID": 99})
+    if stage:
+        # Every later statistic reads this stored stage (with column pruning) instead of re-running
+        # the scan, the zone join and the de-duplication shuffle once per statistic.
+        df = materialize(df.sparkSession, df, "yellow_stage")
     df = impute.fill_group_mode_valid(df, "passenger_count", "PULocationID", 1, 6, 1)
     df = impute.repair_surcharge(df, "congestion_surcharge", value=2.5)
     df = impute.repair_airport_fee(df, "Airport_fee", airports=AIRPORT_ZONES, fee=1.75)
@@ -70,19 +78,21 @@ def yellow_cleaning_stages(trips: DataFrame, zones: DataFrame) -> list[tuple[str
     return stages
 
 
-def clean_yellow(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def clean_yellow(trips: DataFrame, zones: DataFrame, stage: bool = True) -> DataFrame:
     """Cleaned yellow trips with pickup and dropoff zone labels, in the raw column order."""
-    out = yellow_cleaning_stages(trips, zones)[-1][1]
+    out = yellow_cleaning_stages(trips, zones, stage)[-1][1]
     zone_cols = [f"{r}_{s}" for r in ("PU", "DO") for s in TAXI_ZONE_ATTRIBUTES.values()]
     return out.select(*trips.columns, *zone_cols)
 
 
-def clean_green(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def clean_green(trips: DataFrame, zones: DataFrame, stage: bool = True) -> DataFrame:
     """Cleaned green trips: as yellow, without a date floor or airport fee, plus trip type and payment fills."""
     df = joins.join_zone_roles(trips, zones, TAXI_ZONE_ATTRIBUTES)
     df = clean.dedup_rows(df)
     df = _relabel_roles(df, TAXI_ZONE_ATTRIBUTES.values(), TAXI_SENTINEL_LABELS)
     df = clean.project_columns(df, drop=["ehail_fee"])
+    if stage:
+        df = materialize(df.sparkSession, df, "green_stage")
     df = impute.fill_global_mode(df, "trip_type")
     df = impute.fill_domain_mode(df, "store_and_fwd_flag", ["Y", "N"], "N")
     df = impute.fill_constant(df, {"RatecodeID": 99})

@@ -17,7 +17,7 @@ def test_reprojection_round_trip(spark, sf001):
     assert joined
     for r in joined:
         x, y = NEW_YORK_LONG_ISLAND.forward(r["lon"], r["lat"])
-        assert abs(x - r["x"]) < 1e-5 and abs(y - r["y"]) < 1e-5
+        assert abs(x - r["x"]) < 1e-6 and abs(y - r["y"]) < 1e-6
     assert verts.count() == raw.count()
 
 
