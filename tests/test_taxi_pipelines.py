@@ -139,3 +139,49 @@ def test_trip_features_match_pandas(spark, sf001):
     keep = (df.duration_inMin.between(0.1, q["duration_inMin"]) & df.trip_distance.between(0.01, q["trip_distance"])
             & df.fare_amount.between(1.0, q["fare_amount"]) & (df.total_amount >= 0) & (df.average_speed <= 70))
     _compare(got, df[keep])
+
+
+def pandas_clean_ride_hail(t, zones):
+    z = zones[["LocationID", "Borough", "Zone", "service_zone"]]
+    df = t.copy()
+    for role, key in (("PU", "PULocationID"), ("DO", "DOLocationID")):
+        zz = z.rename(columns={"LocationID": key, "Borough": f"{role}_Borough", "Zone": f"{role}_Zone",
+                               "service_zone": f"{role}_ServiceZone"})
+        df = df.merge(zz, on=key, how="left")
+    delay = (df.on_scene_datetime - df.request_datetime).dt.total_seconds()
+    med = delay[(delay > 0) & (delay < 1800)].median()
+    fill = df.request_datetime + pd.to_timedelta(round(med * 1e6), unit="us")
+    df["on_scene_datetime"] = df.on_scene_datetime.fillna(fill)
+    df = df.drop(columns=["originating_base_num"])
+    for role, key in (("PU", "PULocationID"), ("DO", "DOLocationID")):
+        cols = [f"{role}_Borough", f"{role}_Zone", f"{role}_ServiceZone"]
+        df.loc[df[key] == 264, cols] = "Unknown"
+        df.loc[df[key] == 265, cols] = "Outside NYC"
+    calc = (df.dropoff_datetime - df.pickup_datetime).dt.total_seconds()
+    df = df[(df.trip_time - calc).abs() <= 300].copy()
+    fees = ["tolls", "sales_tax", "bcf", "congestion_surcharge", "airport_fee"]
+    m = df.base_passenger_fare < 0
+    df.loc[m, "base_passenger_fare"] = df.loc[m, fees].sum(axis=1)
+    m = df.driver_pay < 0
+    df.loc[m, "driver_pay"] = df.loc[m, "base_passenger_fare"] + df.loc[m, "tips"]
+    df = df[~((df.trip_miles <= 0.05) & (df.base_passenger_fare > 0))].copy()
+    df["fhvhv_type"] = df.hvfhs_license_num.map({"HV0002": "Juno", "HV0003": "Uber", "HV0004": "Via", "HV0005": "Lyft"})
+    df["average_speed"] = np.where(df.trip_time > 0, df.trip_miles / (df.trip_time / 3600), 0.0)
+    fpm = df.base_passenger_fare / df.trip_miles
+    df["fare_per_mile"] = fpm.replace([np.inf, -np.inf], np.nan).where(df.trip_miles != 0)
+    df["total_fare_components"] = df[["base_passenger_fare"] + fees].sum(axis=1)
+    df["pickup_hour"] = df.pickup_datetime.dt.hour
+    df["dropoff_hour"] = df.dropoff_datetime.dt.hour
+    df["trip_category"] = np.where(df.shared_match_flag == "Y", "Shared", "Solo")
+    df["is_congested"] = df.average_speed < 5
+    df["trip_distance_class"] = pd.cut(df.trip_miles, bins=[0, 2, 7, np.inf], labels=["short", "medium", "long"],
+                                       right=True, include_lowest=True).astype(object)
+    return df
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_clean_ride_hail_matches_pandas(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    t = spark.read.parquet(f"{d}/hail_trips.parquet")
+    z = spark.read.parquet(f"{d}/taxi_zones.parquet")
+    _compare(taxi.clean_ride_hail(t, z), pandas_clean_ride_hail(t.toPandas(), z.toPandas()))
