@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import null_safe_flag
 from metroflux.functions.time import seconds_between
-from metroflux.operators.stats import attach_group_stat, exact_median, mode_smallest, scalar_stat
+from metroflux.operators.stats import attach_group_stat, group_quantiles, mode_smallest, quantile_scalar, scalar_stat
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -72,9 +72,11 @@ def fill_group_mode(df: DataFrame, col: str, group: str, skip_groups: Sequence =
 
 def fill_group_median(df: DataFrame, cols: Sequence[str], group: Sequence[str]) -> DataFrame:
     """NULL takes the median of its group, else the median over all rows."""
-    stats = df.groupBy(*group).agg(*[exact_median(c).alias(f"__med_{c}") for c in cols])
-    overall = {c: scalar_stat(df, exact_median(c)) for c in cols}
-    out = attach_group_stat(df, stats, list(group))
+    out = df
+    for c in cols:
+        stats = group_quantiles(df, list(group), c, [0.5], [f"__med_{c}"])
+        out = attach_group_stat(out, stats, list(group))
+    overall = {c: quantile_scalar(df, c, [0.5])["q0"] for c in cols}
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__med_{c}"), overall[c]) for c in cols}) \
               .drop(*[f"__med_{c}" for c in cols])
 
@@ -101,8 +103,7 @@ def fill_route_distance(df: DataFrame, dist: str = "trip_distance", pu: str = "P
 
     Pairs with no positive distance drop those rows; same-zone zeros stay as they are.
     """
-    stats = (df.filter(F.col(dist) > 0).groupBy(pu, do)
-             .agg(exact_median(dist).alias("__pair_median")))
+    stats = group_quantiles(df.filter(F.col(dist) > 0), [pu, do], dist, [0.5], ["__pair_median"])
     needs = null_safe_flag((F.col(dist) == 0) & (F.col(pu) != F.col(do)))
     out = attach_group_stat(df, stats, [pu, do])
     out = out.filter(~needs | F.col("__pair_median").isNotNull())
@@ -112,7 +113,7 @@ def fill_route_distance(df: DataFrame, dist: str = "trip_distance", pu: str = "P
 def fill_timestamp_offset(df: DataFrame, target: str, base: str, lo_s: float = 0.0, hi_s: float = 1800.0) -> DataFrame:
     """NULL ``target`` takes ``base`` plus the median delay (seconds strictly between lo and hi)."""
     delay = seconds_between(base, target)
-    median = scalar_stat(df, exact_median(F.when((delay > lo_s) & (delay < hi_s), delay)))
+    median = quantile_scalar(df, F.when((delay > lo_s) & (delay < hi_s), delay), [0.5])["q0"]
     shifted = F.timestamp_add("MICROSECOND", F.round(median * F.lit(1e6)).cast("long"), F.col(base))
     return df.withColumn(target, F.coalesce(F.col(target), shifted))
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroflux.operators.stats import attach_group_stat, exact_percentile
+from metroflux.operators.stats import attach_group_stat, exact_percentile, group_quantiles
 
 ROLLING_FUNCTIONS = {
     "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "count": F.count,
@@ -134,9 +134,8 @@ def boxplot_midpoint(df: DataFrame, group: str, value: str) -> DataFrame:
     second aggregate finds after the linear quantiles are joined back.
     """
     v = df.select(group, F.col(value).alias("v")).filter(F.col("v").isNotNull())
-    lin = v.groupBy(group).agg(exact_percentile("v", [0.25, 0.5, 0.75]).alias("__l"), F.count(F.lit(1)).alias("count"),
-                               F.avg("v").alias("mean"))
-    lin = lin.select(group, "count", "mean", *[F.col("__l")[i].alias(f"__l{i}") for i in range(3)])
+    lin = v.groupBy(group).agg(F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"))
+    lin = lin.join(group_quantiles(v, [group], "v", [0.25, 0.5, 0.75], ["__l0", "__l1", "__l2"]), group, "left")
     j = attach_group_stat(v, lin, [group])
     aggs = []
     for i in range(3):

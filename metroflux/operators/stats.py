@@ -33,6 +33,19 @@ def exact_median(col) -> Column:
     return exact_percentile(col, 0.5)
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[float],
+                    names: Sequence[str]) -> DataFrame:
+    """Exact linear quantiles per group in bounded memory per task (see ``operators.quantiles``)."""
+    from metroflux.operators.quantiles import exact_quantiles
+    return exact_quantiles(df, keys, value, probs, names)
+
+
+def quantile_scalar(df: DataFrame, value, probs: Sequence[float]) -> Column:
+    """Exact linear quantiles over all rows as a scalar struct column with fields q0, q1, ..."""
+    names = [f"q{i}" for i in range(len(probs))]
+    return scalar_stat(group_quantiles(df, [], value, probs, names), F.struct(*names))
+
+
 def approx_percentile(col, p, accuracy: int = 10_000) -> Column:
     """Bounded-memory percentile for very large groups (rank error about 1/accuracy)."""
     if isinstance(p, (list, tuple)):

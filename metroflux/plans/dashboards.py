@@ -15,7 +15,7 @@ from metroflux.functions.geohash import geohash_encode
 from metroflux.functions.text import money_text
 from metroflux.functions.time import epoch_with_offset, floor_to_grain, ntz_literal
 from metroflux.operators import charts, dashboard, joins, series
-from metroflux.operators.stats import exact_percentile
+from metroflux.operators.stats import group_quantiles
 from metroflux.sources.tables import read_table
 
 YEAR_START, YEAR_END = "2024-01-01", "2025-01-01"
@@ -144,10 +144,9 @@ def map_cell_stats(spark: SparkSession, tables_dir: str, precision: int = 5) ->
     cells = zones.select("LocationID", F.substring(geohash_encode("Latitude", "Longitude"), 1, precision).alias("cell"))
     located = joins.join_dimension(t, cells, "PULocationID", "LocationID", {"cell": "cell"}, how="inner")
     located = located.filter(F.col("cell").isNotNull())
-    q = exact_percentile("base_passenger_fare", [0.01, 0.05, 0.95, 0.99])
-    out = located.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"), F.avg("base_passenger_fare").alias("mean_fare"),
-                                      q.alias("q"))
-    return out.select("cell", "trips", "mean_fare", *[F.col("q")[i].alias(n) for i, n in enumerate(["p1", "p5", "p95", "p99"])])
+    out = located.groupBy("cell").agg(F.count(F.lit(1)).alias("trips"), F.avg("base_passenger_fare").alias("mean_fare"))
+    q = group_quantiles(located, ["cell"], "base_passenger_fare", [0.01, 0.05, 0.95, 0.99], ["p1", "p5", "p95", "p99"])
+    return out.join(q, "cell", "left").select("cell", "trips", "mean_fare", "p1", "p5", "p95", "p99")
 
 
 # --- dashboard queries -----------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import right_closed_bins
 from metroflux.operators import ml
-from metroflux.operators.stats import exact_median, exact_percentile, scalar_stat
+from metroflux.operators.stats import group_quantiles, quantile_scalar
 
 INF = float("inf")
 
@@ -69,12 +69,13 @@ def bias_table(pred: DataFrame) -> DataFrame:
         "distance": _open_bins("trip_distance", BIAS_DISTANCE_EDGES, BIAS_DISTANCE_LABELS),
         "all": F.lit("all"),
     })
-    return seg.groupBy("kind", "segment").agg(F.count(F.lit(1)).alias("rows"), F.avg("e").alias("bias"),
-                                              exact_median("e").alias("median_e"))
+    stats = seg.groupBy("kind", "segment").agg(F.count(F.lit(1)).alias("rows"), F.avg("e").alias("bias"))
+    medians = group_quantiles(seg, ["kind", "segment"], "e", [0.5], ["median_e"])
+    return stats.join(medians, ["kind", "segment"], "left")
 
 
 def worst_error_rows(pred: DataFrame, quantile: float = 0.95) -> DataFrame:
     """Rows whose absolute error is at or above its linear ``quantile`` (ties included)."""
     err = pred.withColumn("err", F.abs(F.col("y_true") - F.col("y_pred")))
-    cut = scalar_stat(err, exact_percentile("err", quantile))
+    cut = quantile_scalar(err, "err", [quantile])["q0"]
     return err.filter(F.col("err") >= cut)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroflux.operators import profile
-from metroflux.operators.stats import attach_group_stat, exact_percentile, scalar_stat
+from metroflux.operators.stats import attach_group_stat, group_quantiles, scalar_stat
 from metroflux.plans import taxi
 from metroflux.sources.sinks import materialize
 from metroflux.sources.tables import read_table
@@ -198,8 +198,7 @@ def fare_box_by_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot statistics (linear quartiles, 1.5 IQR whiskers, outlier count) of base fare per licence."""
     t = (read_table(spark, tables_dir, "hail_trips").select("hvfhs_license_num", F.col("base_passenger_fare").alias("v"))
          .filter(F.col("v").isNotNull()))
-    q = t.groupBy("hvfhs_license_num").agg(exact_percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select("hvfhs_license_num", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    q = group_quantiles(t, ["hvfhs_license_num"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumns({"lo_f": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                        "hi_f": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     joined = attach_group_stat(t, q, ["hvfhs_license_num"])

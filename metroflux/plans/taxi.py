@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from metroflux.functions.codes import distance_class, license_brand, null_safe_flag
 from metroflux.functions.time import minutes_between, seconds_between
 from metroflux.operators import clean, features, impute, joins
-from metroflux.operators.stats import exact_median
+from metroflux.operators.stats import quantile_scalar
 from metroflux.sources.sinks import materialize
 from metroflux.sources.tables import read_table
 
@@ -238,14 +238,14 @@ def ride_hail_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(fpm).alias("mean_fare_per_mile"),
-        exact_median(fpm).alias("median_fare_per_mile"),
+        F.lit(None).cast("double").alias("median_fare_per_mile"),
         (F.avg("trip_time") / 60.0).alias("mean_trip_time_min"),
         (F.max("trip_time") / 60.0).alias("max_trip_time_min"),
         F.max("trip_miles").alias("max_trip_miles"),
         F.max("base_passenger_fare").alias("max_fare"),
         (F.lit(100.0) * F.count_if(null_safe_flag(F.col("shared_match_flag") == "Y")) / F.count(F.lit(1))).alias("shared_pct"),
         F.count_distinct(F.to_date("pickup_datetime")).alias("active_days"),
-    )
+    ).withColumn("median_fare_per_mile", quantile_scalar(t, fpm, [0.5])["q0"])
 
 
 # --- union ---------------------------------------------------------------------------------
