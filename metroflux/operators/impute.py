@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import null_safe_flag
 from metroflux.functions.time import seconds_between
-from metroflux.operators.stats import attach_group_stat, group_quantiles, mode_smallest, quantile_scalar, scalar_stat
+from metroflux.operators.stats import (attach_group_stat, column_quantiles, group_quantiles, mode_smallest,
+                                       quantile_scalar, scalar_stat)
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -72,11 +73,13 @@ def fill_group_mode(df: DataFrame, col: str, group: str, skip_groups: Sequence =
 
 def fill_group_median(df: DataFrame, cols: Sequence[str], group: Sequence[str]) -> DataFrame:
     """NULL takes the median of its group, else the median over all rows."""
-    out = df
-    for c in cols:
-        stats = group_quantiles(df, list(group), c, [0.5], [f"__med_{c}"])
-        out = attach_group_stat(out, stats, list(group))
-    overall = {c: quantile_scalar(df, c, [0.5])["q0"] for c in cols}
+    long = column_quantiles(df, cols, [0.5], ["__m"], keys=list(group))
+    stats = long.groupBy(*group).agg(*[F.max(F.when(F.col("column_name") == c, F.col("__m"))).alias(f"__med_{c}")
+                                       for c in cols])
+    out = attach_group_stat(df, stats, list(group))
+    whole = scalar_stat(column_quantiles(df, cols, [0.5], ["__m"]),
+                        F.struct(*[F.max(F.when(F.col("column_name") == c, F.col("__m"))).alias(c) for c in cols]))
+    overall = {c: whole[c] for c in cols}
     return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__med_{c}"), overall[c]) for c in cols}) \
               .drop(*[f"__med_{c}" for c in cols])
 

@@ -17,20 +17,23 @@ the accuracy), so no task ever holds an unbounded share of a group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    names: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY,
+                    ranks: Sequence[Callable[[Column], Column]] | None = None) -> DataFrame:
     """One row per group (``keys``; no keys: one row) with the exact linear quantiles as columns.
 
     NULL values are ignored; a group without values is absent. Columns are named ``names`` (default
-    ``q0``, ``q1``, ...).
+    ``q0``, ``q1``, ...). With ``ranks``, quantile i is instead the order statistic at the 0-based
+    rank ``ranks[i](n)`` for a group of n values (which must stay near ``probs[i] * n``); a
+    negative rank gives NULL.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -67,7 +70,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[f
     running = F.sum("__c").over(Window.partitionBy(*part).orderBy(F.col("__x").asc_nulls_first())
                                 .rowsBetween(Window.unboundedPreceding, 0))
     ranked = counts.withColumns({"__below": below, "__upto": running})
-    pos = F.col("__p") * (F.col("__n") - 1)
+    if ranks is None:
+        pos = F.col("__p") * (F.col("__n") - 1)
+    else:
+        pos = F.lit(None).cast("double")
+        for i, rank in enumerate(ranks):
+            pos = F.when(F.col("__i") == i, rank(F.col("__n")).cast("double")).otherwise(pos)
     lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
     # __upto counts rows with value <= __x (0-based rank r is covered when __upto > r).
     picked = ranked.filter(F.col("__x").isNotNull()).groupBy(*part, "__n", "__p").agg(
@@ -76,8 +84,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[f
         F.max("__below").alias("__bl"))
     frac = pos - F.floor(pos)
     q = F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo"))
-    checked = F.when(F.col("__vlo").isNull() | F.col("__vhi").isNull() | (F.col("__bl") > lo_rank),
-                     F.raise_error(F.lit("quantile bracket missed its order statistic"))).otherwise(q)
+    checked = (F.when(pos < 0, F.lit(None).cast("double"))
+               .when(F.col("__vlo").isNull() | F.col("__vhi").isNull() | (F.col("__bl") > lo_rank),
+                     F.raise_error(F.lit("quantile bracket missed its order statistic"))).otherwise(q))
     per = picked.select(*part, checked.alias("__q"))
     return per.groupBy(*keys).agg(*[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(n)
                                     for i, n in enumerate(names)])

@@ -40,6 +40,17 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[f
     return exact_quantiles(df, keys, value, probs, names)
 
 
+def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], names: Sequence[str],
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of several columns at once: one row per (keys..., column_name).
+
+    The columns are stacked into (column_name, value) pairs so one quantile job serves them all.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("__value")) for c in columns])
+    long = df.select(*keys, F.inline(pairs))
+    return group_quantiles(long, [*keys, "column_name"], "__value", probs, names)
+
+
 def quantile_scalar(df: DataFrame, value, probs: Sequence[float]) -> Column:
     """Exact linear quantiles over all rows as a scalar struct column with fields q0, q1, ..."""
     names = [f"q{i}" for i in range(len(probs))]

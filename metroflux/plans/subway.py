@@ -3,7 +3,7 @@ route and vehicle codes, and incremental daily ingest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflux.functions.time import epoch_to_local
@@ -108,15 +108,19 @@ def sample_by_stratum(df: DataFrame, stratum: str, target: int, seed: int = 42)
 
     With f = target / rows, each stratum keeps min(size, round-half-even(f x size)) rows: those with
     the smallest seeded hash of the row inside the stratum. The same seed gives the same sample.
+    The cut is an exact order statistic of the hash per stratum found in bounded memory, so a large
+    stratum is never sorted inside one task.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    sizes = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("__size"))
-    sizes = sizes.withColumn("__k", F.least(F.col("__size"),
-                                            F.bround(F.lit(float(target)) * F.col("__size") / total, 0).cast("long")))
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    ranked = df.withColumn("__h", key).withColumn(
-        "__rn", F.row_number().over(Window.partitionBy(stratum).orderBy("__h", *df.columns)))
-    kept = ranked.join(sizes.select(stratum, "__k"), stratum).filter(F.col("__rn") <= F.col("__k"))
+    from metroflux.operators.quantiles import exact_quantiles
+    total = df.select(F.count(F.lit(1))).first()[0]  # one number: the sampling fraction needs it
+    if total == 0:
+        return df
+    f = min(1.0, target / total)
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).cast("double")
+    hashed = df.withColumn("__h", h)
+    rank = [lambda n: F.least(n, F.bround(F.lit(float(target)) * n / F.lit(float(total)), 0)) - 1]
+    cuts = exact_quantiles(hashed, [stratum], "__h", [f], ["__cut"], ranks=rank)
+    kept = hashed.join(cuts, stratum, "inner").filter(F.col("__cut").isNotNull() & (F.col("__h") <= F.col("__cut")))
     return kept.select(*df.columns)
 
 

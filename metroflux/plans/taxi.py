@@ -135,10 +135,16 @@ _FEATURE_COLUMNS = ["duration_inMin", "pickup_hour", "pickup_dayofweek", "pickup
                     "fare_per_minute"]
 
 
-def taxi_feature_table(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
-    """Features, then trimming of extremes (p99 bounds over the untrimmed feature rows)."""
+def taxi_feature_table(trips: DataFrame, pickup: str, dropoff: str, stage: bool = True) -> DataFrame:
+    """Features, then trimming of extremes (p99 bounds over the untrimmed feature rows).
+
+    With ``stage`` the untrimmed features are stored once, so the percentile job and the final
+    filter read that table instead of recomputing the zone-hour medians.
+    """
     base_cols = [c for c in trips.columns if c != "ehail_fee"]
     df = trip_features(trips.select(*base_cols), pickup, dropoff)
+    if stage:
+        df = materialize(df.sparkSession, df, "trip_features_stage")
     df = features.trim_extremes(df)
     return df.select(*base_cols, *_FEATURE_COLUMNS)
 
