@@ -236,23 +236,26 @@ def cidr_bounds(cidr: str) -> tuple[int, int]:
 
 
 def ipv4_to_int(text) -> Column:
-    """Dotted IPv4 text to its 32-bit integer; NULL when it is not four octets of 0-255."""
+    """Dotted IPv4 text to its 32-bit integer; NULL unless it is exactly four octets of 0-255.
+
+    The text is referenced once (one split, one fold), so the expression stays small even after
+    the optimizer copies it into a filter.
+    """
     t = F.col(text) if isinstance(text, str) else text
     parts = F.split(t, r"\.")
-    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
-    ok = (F.size(parts) == 4) & t.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")
-    for o in octets:
-        ok = ok & o.between(0, 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(ok, value)
+
+    def octet(x: Column) -> Column:
+        return F.when(x.rlike(r"^[0-9]{1,3}$") & (x.try_cast("int") <= 255), x.try_cast("long"))
+
+    folded = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("v"), F.lit(0).alias("n")),
+                         lambda acc, x: F.struct((acc["v"] * 256 + octet(x)).alias("v"), (acc["n"] + 1).alias("n")))
+    return F.when(folded["n"] == 4, folded["v"])
 
 
 def cidr_filter(col: str, cidrs: Sequence[str], negate: bool = False) -> Column:
     """Integer address within any of the CIDR ranges (or, negated, within none of them)."""
-    inside = F.lit(False)
-    for cidr in cidrs:
-        lo, hi = cidr_bounds(cidr)
-        inside = inside | F.col(col).between(lo, hi)
+    ranges = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in map(cidr_bounds, cidrs)])
+    inside = F.exists(ranges, lambda r: F.col(col).between(r["lo"], r["hi"]))
     return ~inside if negate else inside
 
 
