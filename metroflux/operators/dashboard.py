@@ -55,11 +55,16 @@ def filter_predicate(col: str, op: str, val=None) -> Column:
 
 
 def combine_filters(filters: Sequence[Mapping]) -> Column:
-    """AND of several ``{col, op, val}`` filters; a NULL outcome counts as false."""
-    cond = F.lit(True)
+    """AND of several ``{col, op, val}`` filters for use in ``filter``, where a NULL outcome drops the row.
+
+    The predicates are left bare (no NULL-to-false wrapping) so that Spark can push them into the
+    Parquet scan; in a filter, NULL and false both drop the row.
+    """
+    cond = None
     for f in filters:
-        cond = cond & null_safe_flag(filter_predicate(f["col"], f["op"], f.get("val")))
-    return cond
+        p = filter_predicate(f["col"], f["op"], f.get("val"))
+        cond = p if cond is None else cond & p
+    return cond if cond is not None else F.lit(True)
 
 
 def metric_query(df: DataFrame, groupby: Sequence, metrics: Mapping[str, object],
@@ -74,7 +79,7 @@ def metric_query(df: DataFrame, groupby: Sequence, metrics: Mapping[str, object]
     if filters:
         out = out.filter(combine_filters(filters))
     if where:
-        out = out.filter(null_safe_flag(F.expr(where)))
+        out = out.filter(F.expr(where))
     aggs = []
     for name, spec in metrics.items():
         if isinstance(spec, tuple):
