@@ -67,7 +67,7 @@ def missing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_summary_sql(columns: list[str]) -> str:
-    """Reference SQL (DuckDB) for the missing summary of ``yellow_trips`` with the given columns."""
+    """Cross-check SQL (DuckDB) for the missing summary of ``yellow_trips`` with the given columns."""
     parts = " UNION ALL ".join(
         f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(*) AS n FROM yellow_trips"
         for c in columns)

@@ -171,7 +171,7 @@ def congestion_share(trips: DataFrame, zones: DataFrame, pickup: str, dropoff: s
             .withColumn("congested_share", F.col("congested") / F.col("trips")))
 
 
-# Reference SQL (DuckDB) for the congestion share over the raw yellow trips.
+# Cross-check SQL (DuckDB) for the congestion share over the raw yellow trips.
 CONGESTION_SHARE_SQL = """
 WITH f AS (
   SELECT PULocationID, hour(tpep_pickup_datetime) AS pickup_hour, trip_distance,

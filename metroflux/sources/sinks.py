@@ -35,7 +35,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table and return a fresh scan of it.
 
-    Used where a job's contract is a stored table, and to cut a long chain of statistics into
+    Used where a job's output is a stored table, and to cut a long chain of statistics into
     separately planned stages (the written table is the checkpoint; it survives lost executors).
     """
     target = path or output_path(spark, name)
