@@ -103,3 +103,10 @@ def floor_to_grain(ts, grain: str) -> Column:
     if grain == "P1W/1970-01-04T00:00:00Z":  # week ending Sunday: label is the Sunday
         return F.timestamp_add("DAY", F.lit(6) - weekday_monday0(ts), day)
     raise ValueError(f"unknown time grain {grain!r}")
+
+
+def calendar_labels(ts) -> dict[str, Column]:
+    """Year, English day name and a Weekday/Weekend label of a timestamp."""
+    ts = _c(ts)
+    return {"year": F.year(ts), "day_name": F.date_format(ts, "EEEE"),
+            "day_type": F.when(is_weekend(ts), F.lit("Weekend")).otherwise(F.lit("Weekday"))}

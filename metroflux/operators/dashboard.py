@@ -271,3 +271,32 @@ def port_filter(col: str, services: Sequence, negate: bool = False) -> Column:
         ports.extend(PORT_SERVICES[s.lower()] if isinstance(s, str) else [int(s)])
     inside = F.col(col).isin(*ports)
     return ~inside if negate else inside
+
+
+def normalize_time(col: str, unit: str | None = None, fmt: str | None = None, offset_hours: float = 0.0,
+                   shift: str | None = None) -> Column:
+    """A timestamp from epoch seconds (``unit='s'``), epoch milliseconds (``'ms'``) or text in ``fmt``.
+
+    Values that do not convert, and infinite numbers, give NULL. ``offset_hours`` moves every value
+    by a fixed number of hours and ``shift`` by an interval text such as ``'1 day'``.
+    """
+    c = F.col(col)
+    if unit in ("s", "ms"):
+        x = c.cast("double")
+        finite = ~x.isin(float("inf"), float("-inf")) & ~F.isnan(x)
+        micros = (x * F.lit(1_000_000.0 if unit == "s" else 1_000.0)).cast("long")
+        ts = F.when(finite, F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    elif fmt:
+        ts = F.try_to_timestamp(c.cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+    else:
+        ts = c.cast("string").try_cast("timestamp_ntz")
+    if offset_hours:
+        ts = F.timestamp_add("MICROSECOND", F.lit(int(round(offset_hours * 3_600_000_000))), ts)
+    if shift:
+        ts = ts + F.expr(f"INTERVAL {shift}")
+    return ts
+
+
+def column_values(df: DataFrame, col: str, limit: int = 1000) -> DataFrame:
+    """Up to ``limit`` distinct values of a column in ascending order (a filter list for a dashboard)."""
+    return df.select(col).distinct().orderBy(F.col(col).asc_nulls_last()).limit(limit)

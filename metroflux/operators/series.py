@@ -92,8 +92,9 @@ def contribution(df: DataFrame, column: str, within: Sequence[str], out: str) ->
 def resample_daily(df: DataFrame, partition_by: Sequence[str], day_col: str, value_col: str) -> DataFrame:
     """Put each series on a daily grid from its first to its last day.
 
-    Adds NULL rows for missing days, ``<value>_ffill`` (last observed value) and ``<value>_linear``
-    (linear interpolation in days between the neighbouring observed days).
+    Adds NULL rows for missing days, ``<value>_ffill`` (last observed value), ``<value>_bfill``
+    (next observed value) and ``<value>_linear`` (linear interpolation in days between the
+    neighbouring observed days).
     """
     keys = list(partition_by)
     span = df.groupBy(*keys).agg(F.min(day_col).alias("__a"), F.max(day_col).alias("__b"))
@@ -112,7 +113,8 @@ def resample_daily(df: DataFrame, partition_by: Sequence[str], day_col: str, val
     linear = F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("double")).otherwise(
         F.col("__pv") + (F.col("__nv") - F.col("__pv")) * F.try_divide(F.datediff(day_col, "__pd").cast("double"),
                                                                         span_days.cast("double")))
-    return filled.withColumns({f"{value_col}_ffill": F.col("__pv"), f"{value_col}_linear": linear}) \
+    return filled.withColumns({f"{value_col}_ffill": F.col("__pv"), f"{value_col}_bfill": F.col("__nv"),
+                               f"{value_col}_linear": linear}) \
                  .drop("__pv", "__pd", "__nv", "__nd")
 
 
@@ -235,3 +237,29 @@ def select_rename(df: DataFrame, columns: Sequence[str] | None = None, exclude:
 def flatten_names(levels: Sequence[Sequence[str]]) -> list[str]:
     """Flat names for multi-level headers: levels joined with ', ', commas inside a level escaped."""
     return [", ".join(str(x).replace(",", "\\,") for x in level) for level in levels]
+
+
+def pivot(df: DataFrame, index: Sequence[str], columns: str, aggregates: Mapping[str, Column],
+          values: Sequence | None = None, metric_fill_value=None, null_label: str = "<NULL>",
+          margins: bool = False, margin_label: str = "All") -> DataFrame:
+    """Multi-metric pivot: one row per index, one column per (metric, column value).
+
+    NULL column values become ``null_label``; empty cells take ``metric_fill_value``; with
+    ``margins`` each metric also gets a column over all column values. Output names are
+    ``metric, value``. Listing ``values`` avoids the extra pass that finds them.
+    """
+    keyed = df.withColumn("__col", F.coalesce(F.col(columns).cast("string"), F.lit(null_label)))
+    grouped = keyed.groupBy(*index).pivot("__col", list(values) if values is not None else None)
+    aggs = [expr.alias(name) for name, expr in aggregates.items()]
+    out = grouped.agg(*aggs)
+    if len(aggs) == 1:
+        name = next(iter(aggregates))
+        out = out.toDF(*index, *[f"{name}, {c}" for c in out.columns[len(index):]])
+    else:
+        out = out.toDF(*index, *[", ".join(reversed(c.split("_", 1))) if "_" in c else c for c in out.columns[len(index):]])
+    if margins:
+        totals = df.groupBy(*index).agg(*[expr.alias(f"{name}, {margin_label}") for name, expr in aggregates.items()])
+        out = out.join(totals, list(index), "left")
+    if metric_fill_value is not None:
+        out = out.fillna(metric_fill_value)
+    return out
