@@ -187,18 +187,19 @@ def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, t
 
     Operators: mean/average, median, min, max, sum, count, count_nonzero, std and var (population),
     percentile (option = 0-100, linear), prod, argmin/argmax (option = column returned; ties go to
-    the smallest returned value).
+    the smallest returned value). Medians and percentiles use the bounded-memory exact method, so a
+    group holding most of the rows is not sorted inside one task.
     """
-    exprs = []
+    exprs, quantiles = [], {}
     for out, spec in aggregates.items():
         op, col = spec[0], spec[1]
         x = F.col(col)
+        if op in ("median", "percentile"):
+            p = 0.5 if op == "median" else float(spec[2]) / 100.0
+            quantiles.setdefault(col, []).append((out, p))
+            continue
         if op in ("mean", "average"):
             e = F.avg(x)
-        elif op == "median":
-            e = exact_percentile(x, 0.5)
-        elif op == "percentile":
-            e = exact_percentile(x, float(spec[2]) / 100.0)
         elif op in ("min", "max", "sum", "count"):
             e = getattr(F, op)(x)
         elif op == "count_nonzero":
@@ -217,7 +218,15 @@ def aggregate(df: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, t
         else:
             raise ValueError(f"unknown aggregate {op!r}")
         exprs.append(e.alias(out))
-    return df.groupBy(*group_by).agg(*exprs)
+    keys = list(group_by)
+    out_df = df.groupBy(*keys).agg(*exprs) if exprs else df.select(*keys).distinct()
+    for col, wanted in quantiles.items():
+        q = group_quantiles(df, keys, col, [p for _, p in wanted], [name for name, _ in wanted])
+        if keys:
+            out_df = out_df.join(q, keys, "left")
+        else:
+            out_df = out_df.withColumns({name: q.select(name).scalar() for name, _ in wanted})
+    return out_df.select(*keys, *aggregates.keys())
 
 
 def sort_nulls_last(df: DataFrame, by: Sequence[str], ascending: Sequence[bool] | bool = True) -> DataFrame:

@@ -38,3 +38,10 @@ def test_column_values_and_calendar_labels(spark):
     t = spark.createDataFrame([(dt.datetime(2024, 3, 16, 10),)], "t timestamp_ntz")
     r = t.select(*[e.alias(n) for n, e in calendar_labels("t").items()]).first()
     assert (r["year"], r["day_name"], r["day_type"]) == (2024, "Saturday", "Weekend")
+
+
+def test_aggregate_reference_values(spark):
+    # Sum and 75th percentile of 0..100 are 5050 and 75.
+    df = spark.createDataFrame([(i,) for i in range(101)], "x int")
+    r = series.aggregate(df, [], {"s": ("sum", "x"), "p75": ("percentile", "x", 75), "m": ("median", "x")}).first()
+    assert r["s"] == 5050 and r["p75"] == 75.0 and r["m"] == 50.0
