@@ -159,3 +159,18 @@ def series_order(series: DataFrame, key_col: str, value_col: str) -> DataFrame:
                                       F.max(value_col).alias("max"), F.avg(value_col).alias("mean"))
     pos = F.row_number().over(Window.orderBy(F.col("total").desc(), F.col(key_col).asc()))
     return per.select(pos.cast("int").alias("position"), key_col, "total", "min", "max", "mean")
+
+
+def funnel(stages: DataFrame, stage_col: str, order_col: str, value_col: str) -> DataFrame:
+    """Each stage's value as a share of the first stage, the previous stage and all stages.
+
+    Input is one row per stage (already aggregated), so the windows run over a handful of rows.
+    """
+    ordered = Window.orderBy(order_col)
+    first = F.first(value_col).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    prev = F.coalesce(F.lag(value_col).over(ordered), F.col(value_col))
+    total = F.sum(value_col).over(Window.partitionBy(F.lit(0)))
+    return stages.select(stage_col, order_col, value_col,
+                         F.try_divide(F.col(value_col).cast("double"), first).alias("share_first"),
+                         F.try_divide(F.col(value_col).cast("double"), prev).alias("share_prev"),
+                         F.try_divide(F.col(value_col).cast("double"), total).alias("share_total"))

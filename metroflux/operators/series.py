@@ -272,3 +272,15 @@ def pivot(df: DataFrame, index: Sequence[str], columns: str, aggregates: Mapping
     if metric_fill_value is not None:
         out = out.fillna(metric_fill_value)
     return out
+
+
+def resample_aggregate(df: DataFrame, keys: Sequence[str], ts_col: str, grain: str, value_col: str,
+                       how: str = "sum") -> DataFrame:
+    """Values summed, averaged or medianed per time-grain bucket of each series (downsampling)."""
+    from metroflux.functions.time import floor_to_grain
+    bucketed = df.withColumn("__bucket", floor_to_grain(ts_col, grain))
+    if how == "median":
+        q = group_quantiles(bucketed, [*keys, "__bucket"], value_col, [0.5], [value_col])
+        return q.withColumnRenamed("__bucket", ts_col)
+    fn = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "count": F.count}[how]
+    return bucketed.groupBy(*keys, F.col("__bucket").alias(ts_col)).agg(fn(value_col).alias(value_col))

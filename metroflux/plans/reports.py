@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import distance_class, license_brand, null_safe_flag, station_id
 from metroflux.functions.time import epoch_to_local, weekday_monday0
-from metroflux.operators import analytics, joins
+from metroflux.operators import analytics, charts, joins
 from metroflux.operators.stats import approx_percentile, scalar_stat
 from metroflux.plans import taxi
 from metroflux.sources.sinks import materialize
@@ -149,15 +149,8 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = taxi.yellow_cleaning_stages(read_table(spark, tables_dir, "yellow_trips"),
                                          read_table(spark, tables_dir, "taxi_zones"))
     counts = analytics.stage_counts(stages)
-    # The stage table has one row per stage, so these windows run over a handful of rows.
-    by_pos = Window.orderBy("position")
-    whole = Window.partitionBy(F.lit(0))
-    prev = F.coalesce(F.lag("rows").over(by_pos), F.col("rows"))
-    return counts.select(
-        "stage", F.col("position").cast("int").alias("position"), "rows",
-        (F.col("rows") / F.first("rows").over(by_pos.rowsBetween(Window.unboundedPreceding, 0))).alias("share_first"),
-        (F.col("rows") / prev).alias("share_prev"),
-        (F.col("rows") / F.sum("rows").over(whole)).alias("share_total"))
+    return charts.funnel(counts, "stage", "position", "rows").select(
+        "stage", F.col("position").cast("int").alias("position"), "rows", "share_first", "share_prev", "share_total")
 
 
 def quality_rules() -> dict:

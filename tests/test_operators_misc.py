@@ -45,3 +45,12 @@ def test_aggregate_reference_values(spark):
     df = spark.createDataFrame([(i,) for i in range(101)], "x int")
     r = series.aggregate(df, [], {"s": ("sum", "x"), "p75": ("percentile", "x", 75), "m": ("median", "x")}).first()
     assert r["s"] == 5050 and r["p75"] == 75.0 and r["m"] == 50.0
+
+
+def test_resample_aggregate_weekly(spark):
+    rows = [("a", dt.datetime(2024, 1, d), float(d)) for d in range(1, 15)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v double")
+    out = {(r["k"], r["t"]): r["v"] for r in series.resample_aggregate(df, ["k"], "t", "P1W", "v", "sum").collect()}
+    assert out[("a", dt.datetime(2024, 1, 1))] == sum(range(1, 8))
+    med = {r["t"]: r["v"] for r in series.resample_aggregate(df, ["k"], "t", "P1W", "v", "median").collect()}
+    assert med[dt.datetime(2024, 1, 8)] == 11.0
