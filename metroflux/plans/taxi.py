@@ -54,11 +54,14 @@ def yellow_cleaning_stages(trips: DataFrame, zones: DataFrame, stage: bool = Tru
     statistics are taken.
     """
     stages = [("input", trips)]
-    df = joins.join_zone_roles(trips, zones, TAXI_ZONE_ATTRIBUTES)
-    df = clean.dedup_rows(df)
+    # Zone IDs are unique in the zone table, so the lookup is one-to-one: de-duplicating the raw
+    # rows before it gives the same rows with a narrower shuffle, and the date floor is applied
+    # before the join so that it can reach the scan.
+    df = clean.dedup_rows(trips)
     stages.append(("dedup", df))
     df = clean.filter_date_floor(df, YELLOW_TIMES[0], DATE_FLOOR)
     stages.append(("date_floor", df))
+    df = joins.join_zone_roles(df, zones, TAXI_ZONE_ATTRIBUTES)
     df = _relabel_roles(df, TAXI_ZONE_ATTRIBUTES.values(), TAXI_SENTINEL_LABELS)
     df = impute.fill_constant(df, {"RatecodeID": 99})
     if stage:
@@ -87,8 +90,7 @@ def clean_yellow(trips: DataFrame, zones: DataFrame, stage: bool = True) -> Data
 
 def clean_green(trips: DataFrame, zones: DataFrame, stage: bool = True) -> DataFrame:
     """Cleaned green trips: as yellow, without a date floor or airport fee, plus trip type and payment fills."""
-    df = joins.join_zone_roles(trips, zones, TAXI_ZONE_ATTRIBUTES)
-    df = clean.dedup_rows(df)
+    df = joins.join_zone_roles(clean.dedup_rows(trips), zones, TAXI_ZONE_ATTRIBUTES)
     df = _relabel_roles(df, TAXI_ZONE_ATTRIBUTES.values(), TAXI_SENTINEL_LABELS)
     df = clean.project_columns(df, drop=["ehail_fee"])
     if stage:
