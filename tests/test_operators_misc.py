@@ -54,3 +54,15 @@ def test_resample_aggregate_weekly(spark):
     assert out[("a", dt.datetime(2024, 1, 1))] == sum(range(1, 8))
     med = {r["t"]: r["v"] for r in series.resample_aggregate(df, ["k"], "t", "P1W", "v", "median").collect()}
     assert med[dt.datetime(2024, 1, 8)] == 11.0
+
+
+def test_sorted_codes_over_many_partitions(spark):
+    from metroflux.operators.ml import ordinal_encode
+    import random
+    rnd = random.Random(4)
+    vals = [f"v{rnd.randint(0, 5000):05d}" for _ in range(3000)] + [None, "A", "a", " a"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "i int, v string").repartition(7)
+    got = {r["i"]: r["c"] for r in ordinal_encode(df, "v", "c").collect()}
+    order = sorted({v for v in vals if v is not None})
+    code = {v: k for k, v in enumerate(order)}
+    assert all(got[i] == (code[v] if v is not None else -1) for i, v in enumerate(vals))
