@@ -55,19 +55,38 @@ def diff(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], co
     return df.withColumn(out or f"{column}_diff", F.col(column) - other)
 
 
+def _rows_before(counts: DataFrame, keys: Sequence[str], column: str, weight: str, out: str) -> DataFrame:
+    """Add the total ``weight`` of rows with a smaller ``column`` value in the same group.
+
+    With group keys this is a window per group. Without keys the values are range-partitioned
+    and each partition's running total is shifted by the totals of the partitions before it, so
+    no single task orders every value.
+    """
+    if keys:
+        w = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)))
+    ranged = counts.repartitionByRange(column).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(
+        Window.partitionBy("__pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    sizes = local.groupBy("__pid").agg(F.sum(weight).alias("__size"))
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__size").over(
+        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
+    joined = local.join(F.broadcast(offsets), "__pid")
+    return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop("__pid", "__local", "__offset")
+
+
 def rank_pct(df: DataFrame, column: str, group_by: Sequence[str] = (), out: str = "pct_rank") -> DataFrame:
     """Average ascending rank (ties share the mean of their ranks) over the non-NULL count.
 
-    Counts are taken per distinct value first, so the ordered window runs over distinct values,
-    not over every row.
+    Counts are taken per distinct value first, so ranks are computed over distinct values, not
+    over every row.
     """
     keys = list(group_by)
     counts = df.filter(F.col(column).isNotNull()).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("__ties"))
-    w = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    ranks = counts.select(*keys, column,
-                          ((F.coalesce(F.sum("__ties").over(w), F.lit(0)) + (F.col("__ties") + 1) / 2.0)
-                           / F.sum("__ties").over(whole)).alias(out))
+    before = _rows_before(counts, keys, column, "__ties", "__before")
+    totals = counts.groupBy(*keys).agg(F.sum("__ties").alias("__n"))
+    ranked = before.join(totals, keys, "inner") if keys else before.withColumn("__n", totals.select("__n").scalar())
+    ranks = ranked.select(*keys, column, ((F.col("__before") + (F.col("__ties") + 1) / 2.0) / F.col("__n")).alias(out))
     return df.join(ranks, on=[*keys, column], how="left")
 
 

@@ -66,3 +66,21 @@ def test_sorted_codes_over_many_partitions(spark):
     order = sorted({v for v in vals if v is not None})
     code = {v: k for k, v in enumerate(order)}
     assert all(got[i] == (code[v] if v is not None else -1) for i, v in enumerate(vals))
+
+
+def test_rank_pct_matches_pandas(spark):
+    import random
+
+    import pandas as pd
+    rnd = random.Random(9)
+    rows = [(i, float(rnd.randint(0, 400)) if i % 17 else None, rnd.choice("xy")) for i in range(2500)]
+    df = spark.createDataFrame(rows, "i int, v double, g string").repartition(5)
+    pdf = pd.DataFrame(rows, columns=["i", "v", "g"])
+    got = {r["i"]: r["p"] for r in series.rank_pct(df, "v", out="p").collect()}
+    exp = pdf.v.rank(method="average", pct=True)
+    for i, e in zip(pdf.i, exp):
+        assert (got[i] is None and pd.isna(e)) or abs(got[i] - e) < 1e-12
+    got_g = {r["i"]: r["p"] for r in series.rank_pct(df, "v", ["g"], out="p").collect()}
+    exp_g = pdf.groupby("g").v.rank(method="average", pct=True)
+    for i, e in zip(pdf.i, exp_g):
+        assert (got_g[i] is None and pd.isna(e)) or abs(got_g[i] - e) < 1e-12
