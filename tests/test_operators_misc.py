@@ -84,3 +84,13 @@ def test_rank_pct_matches_pandas(spark):
     exp_g = pdf.groupby("g").v.rank(method="average", pct=True)
     for i, e in zip(pdf.i, exp_g):
         assert (got_g[i] is None and pd.isna(e)) or abs(got_g[i] - e) < 1e-12
+
+
+def test_sample_rows_exact_with_copies(spark):
+    from metroflux.plans.models import sample_rows
+    rows = [(i % 40, "x") for i in range(400)]  # every row appears ten times
+    df = spark.createDataFrame(rows, "k int, s string")
+    for n in (1, 37, 123, 399, 400, 1000):
+        got = sample_rows(df, n, seed=3)
+        assert got.count() == min(n, 400)
+        assert got.exceptAll(df).count() == 0
