@@ -118,10 +118,20 @@ def sample_by_stratum(df: DataFrame, stratum: str, target: int, seed: int = 42)
     f = min(1.0, target / total)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).cast("double")
     hashed = df.withColumn("__h", h)
-    rank = [lambda n: F.least(n, F.bround(F.lit(float(target)) * n / F.lit(float(total)), 0)) - 1]
-    cuts = exact_quantiles(hashed, [stratum], "__h", [f], ["__cut"], ranks=rank)
-    kept = hashed.join(cuts, stratum, "inner").filter(F.col("__cut").isNotNull() & (F.col("__h") <= F.col("__cut")))
-    return kept.select(*df.columns)
+    def keep(n):
+        return F.least(n, F.bround(F.lit(float(target)) * n / F.lit(float(total)), 0))
+    cuts = exact_quantiles(hashed, [stratum], "__h", [f], ["__cut"], ranks=[lambda n: keep(n) - 1])
+    sizes = hashed.groupBy(stratum).agg(keep(F.count(F.lit(1))).alias("__k"))
+    marked = hashed.join(cuts, stratum, "inner").filter(F.col("__cut").isNotNull())
+    below = marked.filter(F.col("__h") < F.col("__cut"))
+    # Rows sharing the cut hash are identical copies: take as many as the stratum still needs,
+    # generated from one counted row rather than ranked one by one.
+    have = below.groupBy(stratum).agg(F.count(F.lit(1)).alias("__have"))
+    ties = marked.filter(F.col("__h") == F.col("__cut")).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    ties = ties.join(sizes, stratum).join(have, stratum, "left")
+    ties = ties.withColumn("__m", F.least(F.col("__c"), F.col("__k") - F.coalesce(F.col("__have"), F.lit(0))))
+    extra = ties.filter(F.col("__m") > 0).select(*df.columns, F.explode(F.array_repeat(F.lit(1), F.col("__m").cast("int"))))
+    return below.select(*df.columns).unionByName(extra.select(*df.columns))
 
 
 def sample_subway_trips_by_date(spark: SparkSession, tables_dir: str, n: int = 625_000, seed: int = 42,

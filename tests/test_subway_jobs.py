@@ -80,3 +80,15 @@ def test_sample_query_writes_stops_of_sampled_trips(spark, sf001):
     all_stops = spark.read.parquet(f"{sf001}/subway_stops.parquet")
     expected = all_stops.join(sample.select("trip_uid").distinct(), "trip_uid", "left_semi")
     assert stops.count() == expected.count()
+
+
+def test_stratified_sample_exact_with_copies(spark):
+    # Every row appears five times; strata of different sizes.
+    rows = [(f"d{i % 4}", i % 37) for i in range(370)] * 5
+    df = spark.createDataFrame(rows, "date string, v int")
+    total = df.count()
+    sizes = {r["date"]: r["count"] for r in df.groupBy("date").count().collect()}
+    for n in (7, 100, 1000, 5000):
+        got = {r["date"]: r["count"] for r in subway.sample_by_stratum(df, "date", n, seed=1).groupBy("date").count().collect()}
+        for d, size in sizes.items():
+            assert got.get(d, 0) == min(size, round(n * size / total))
