@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metroflux.functions.codes import distance_class, license_brand, null_safe_flag, station_id
 from metroflux.functions.time import epoch_to_local, weekday_monday0
 from metroflux.operators import analytics, charts, joins
-from metroflux.operators.stats import approx_percentile, scalar_stat
+from metroflux.operators.stats import approx_percentile, group_quantiles, scalar_stat
 from metroflux.plans import taxi
 from metroflux.sources.sinks import materialize
 from metroflux.sources.tables import read_table
@@ -416,3 +416,30 @@ TRIP_STOP_LOOKUP_SQL = """
 SELECT * FROM subway_stops WHERE trip_uid = (SELECT min(trip_uid) FROM subway_stops)
 ORDER BY arrival_time NULLS LAST, stop_id
 """
+
+
+def subway_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive trains calling at each stop (direction kept), per local arrival hour.
+
+    Repeated event rows are counted once. Consecutive calls are taken within one stop and service
+    date, so a window never spans more than one day of one platform. One row per (stop_id, hour):
+    headways counted, their mean and exact median in seconds.
+    """
+    stops = read_table(spark, tables_dir, "subway_stops").select("trip_uid", "stop_id", "date", "arrival_time")
+    calls = stops.filter(F.col("arrival_time").isNotNull()).dropDuplicates()
+    w = Window.partitionBy("stop_id", "date").orderBy("arrival_time", "trip_uid")
+    gaps = calls.withColumn("headway", (F.col("arrival_time") - F.lag("arrival_time").over(w)).cast("double"))
+    gaps = gaps.filter(F.col("headway").isNotNull()).withColumn("hour", F.hour(epoch_to_local("arrival_time")))
+    stats = gaps.groupBy("stop_id", "hour").agg(F.count(F.lit(1)).alias("headways"), F.avg("headway").alias("mean_headway_s"))
+    medians = group_quantiles(gaps, ["stop_id", "hour"], "headway", [0.5], ["median_headway_s"])
+    return stats.join(medians, ["stop_id", "hour"], "left")
+
+
+SUBWAY_HEADWAYS_SQL = """
+WITH c AS (SELECT DISTINCT trip_uid, stop_id, date, arrival_time FROM subway_stops WHERE arrival_time IS NOT NULL),
+g AS (SELECT stop_id, hour(timezone('America/New_York', to_timestamp(arrival_time)))::INTEGER AS hour,
+             (arrival_time - lag(arrival_time) OVER (PARTITION BY stop_id, date ORDER BY arrival_time, trip_uid))::DOUBLE AS headway
+      FROM c)
+SELECT stop_id, hour, count(*) AS headways, avg(headway) AS mean_headway_s, quantile_cont(headway, 0.5) AS median_headway_s
+FROM g WHERE headway IS NOT NULL GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.busiest_stations, reports.BUSIEST_STATIONS_SQL),
     (reports.station_labels, reports.STATION_LABELS_SQL),
     (reports.trip_stop_lookup, reports.TRIP_STOP_LOOKUP_SQL),
+    (reports.subway_headways, reports.SUBWAY_HEADWAYS_SQL),
 ]
 
 
