@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroflux.functions.codes import distance_class, license_brand, null_safe_flag, station_id
-from metroflux.functions.time import epoch_to_local, weekday_monday0
+from metroflux.functions.time import epoch_to_local, minutes_between, weekday_monday0
 from metroflux.operators import analytics, charts, joins
 from metroflux.operators.stats import approx_percentile, group_quantiles, scalar_stat
 from metroflux.plans import taxi
@@ -443,3 +443,37 @@ g AS (SELECT stop_id, hour(timezone('America/New_York', to_timestamp(arrival_tim
 SELECT stop_id, hour, count(*) AS headways, avg(headway) AS mean_headway_s, quantile_cont(headway, 0.5) AS median_headway_s
 FROM g WHERE headway IS NOT NULL GROUP BY 1, 2
 """
+
+
+def zone_pair_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th-percentile trip minutes per pickup zone, dropoff zone and pickup hour.
+
+    Yellow and ride-hail trips are pooled; durations come from pickup and dropoff times, and only
+    positive durations count. Exact quantiles in bounded memory per group, so a busy zone pair is
+    never sorted inside one task.
+    """
+    yellow = read_table(spark, tables_dir, "yellow_trips").select(
+        "PULocationID", "DOLocationID", F.col("tpep_pickup_datetime").alias("pickup"),
+        F.col("tpep_dropoff_datetime").alias("dropoff"))
+    hail = read_table(spark, tables_dir, "hail_trips").select(
+        "PULocationID", "DOLocationID", F.col("pickup_datetime").alias("pickup"), F.col("dropoff_datetime").alias("dropoff"))
+    trips = yellow.unionByName(hail).select(
+        "PULocationID", "DOLocationID", F.hour("pickup").alias("hour"),
+        minutes_between("pickup", "dropoff").alias("minutes")).filter(F.col("minutes") > 0)
+    counts = trips.groupBy("PULocationID", "DOLocationID", "hour").agg(F.count(F.lit(1)).alias("trips"))
+    q = group_quantiles(trips, ["PULocationID", "DOLocationID", "hour"], "minutes", [0.5, 0.9],
+                        ["median_minutes", "p90_minutes"])
+    return counts.join(q, ["PULocationID", "DOLocationID", "hour"], "left")
+
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = """
+WITH t AS (
+  SELECT PULocationID, DOLocationID, hour(tpep_pickup_datetime) AS hour,
+         date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 6e7 AS minutes FROM yellow_trips
+  UNION ALL
+  SELECT PULocationID, DOLocationID, hour(pickup_datetime), date_diff('microsecond', pickup_datetime, dropoff_datetime) / 6e7
+  FROM hail_trips)
+SELECT PULocationID, DOLocationID, hour::INTEGER AS hour, count(*) AS trips, quantile_cont(minutes, 0.5) AS median_minutes,
+       quantile_cont(minutes, 0.9) AS p90_minutes
+FROM t WHERE minutes > 0 GROUP BY 1, 2, 3
+"""

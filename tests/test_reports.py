@@ -24,6 +24,7 @@ CASES = [
     (reports.station_labels, reports.STATION_LABELS_SQL),
     (reports.trip_stop_lookup, reports.TRIP_STOP_LOOKUP_SQL),
     (reports.subway_headways, reports.SUBWAY_HEADWAYS_SQL),
+    (reports.zone_pair_travel_times, reports.ZONE_PAIR_TRAVEL_TIMES_SQL),
 ]
 
 
