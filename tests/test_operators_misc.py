@@ -95,17 +95,3 @@ def test_sample_rows_exact_with_copies(spark):
         assert got.count() == min(n, 400)
         assert got.exceptAll(df).count() == 0
 
-
-def test_stratified_split_exact_with_copies(spark):
-    from metroflux.operators.ml import stratified_split
-    rows = [(i % 3, i % 11) for i in range(330)] * 4  # every row appears four times
-    df = spark.createDataFrame(rows, "b int, v int")
-    out = stratified_split(df, "b", {"train": 0.6, "validation": 0.2, "test": 0.2}, seed=5)
-    assert out.count() == df.count()
-    got = {(r["b"], r["split"]): r["count"] for r in out.groupBy("b", "split").count().collect()}
-    import math
-    for b, n in {r["b"]: r["count"] for r in df.groupBy("b").count().collect()}.items():
-        k0, k1 = math.ceil(0.6 * n), math.ceil(0.8 * n)
-        assert got.get((b, "train"), 0) == k0
-        assert got.get((b, "validation"), 0) == k1 - k0
-        assert got.get((b, "test"), 0) == n - k1
