@@ -137,10 +137,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def keep_first_of_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, one row each."""
-    groups = near_duplicate_groups(docs)
+    """The document with the smallest id of each near-duplicate group, one row each. Rows without an id all stay."""
+    groups = near_duplicate_groups(docs.filter(F.col("doc_id").isNotNull()))
     firsts = materialize(spark, groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "first_documents")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
