@@ -38,11 +38,11 @@ ANCHOR = 24
 PLACES = LENGTH - ANCHOR + 1
 AROUND = LENGTH + PLACES - 1
 OUTSIDE = 0xFF  # never occurs in UTF-8
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 
 
 def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
 
 def _expand(data: bytes) -> bytes:
@@ -176,7 +176,7 @@ def first_owners(around: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
     return strings, np.minimum.reduceat(owner[row], starts), which
 
 
-def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = 150_000) -> np.ndarray:
+def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = 30_000) -> np.ndarray:
     """Per surrounding, a bit for each place whose string also starts in a document before ``owner``."""
     shards = [(a, *first_owners(around[a:a + shard_rows], owner[a:a + shard_rows])) for a in range(0, len(around), shard_rows)]
     bits = np.zeros(len(around), np.uint32)
@@ -265,12 +265,12 @@ def _clean_documents(buckets: int):
     return work
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_bytes: int = 32_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_bytes: int = 1_500_000) -> DataFrame:
     """(``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) per row; ``kept`` are the bytes that stay."""
     spark = docs.sparkSession
     blocks = materialize(spark, pack_blocks(docs, key, text), "text_blocks")
     size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    buckets = 12 + 3 * size // bucket_bytes
+    buckets = 12 + size // bucket_bytes
     sent = _each_block(blocks, buckets, _send_anchors, "bucket long, block long, anchors binary")
     repeated = sent.groupBy("bucket").applyInArrow(_repeated_anchors, "block long, bucket long, marks binary")
     marks = materialize(spark, repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "marks")).alias("marks")), "repeated_anchors")
