@@ -131,7 +131,7 @@ def refine_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` in the order of their first ``depth`` bytes, by Larsson-Sadakane refinement."""
     padded = np.concatenate([text, np.zeros(8, np.uint8)])
     key = rolling_words(padded)[:len(text)].byteswap()
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.concatenate([[True], key[order][1:] != key[order][:-1]])
     reach = 8
     while True:
@@ -146,10 +146,10 @@ def refine_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
             return order
         members = order[open_]
         follow = np.where(members + reach < len(text), rank[np.minimum(members + reach, len(text) - 1)] + 1, 0)
-        sorted_ = np.lexsort((follow, rank[members]))
-        order[open_] = members[sorted_]
-        r, f = rank[members][sorted_], follow[sorted_]
-        new[open_] = np.concatenate([[True], (r[1:] != r[:-1]) | (f[1:] != f[:-1])])
+        pair = rank[members] * (len(text) + 1) + follow
+        sorted_ = np.argsort(pair)
+        order[open_], pair = members[sorted_], pair[sorted_]
+        new[open_] = np.concatenate([[True], pair[1:] != pair[:-1]])
         reach *= 2
 
 
