@@ -22,6 +22,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflux.sources.sinks import materialize
+
 DEFAULT_ACCURACY = 10_000
 
 
@@ -56,6 +58,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[f
             F.when(small, F.col("__max")).otherwise(F.col("__a")[k + i]).alias("hi"))
             for i, p in enumerate(probs)])).alias("__i", "__b"))
 
+    if keys:
+        # Stored first, so that Spark knows their size and need not shuffle the values to meet them.
+        brackets = materialize(df.sparkSession, brackets, "quantile_brackets")
+
     # Step 2: per row and quantile, "below" (value NULL) or the value itself when inside the bracket.
     # Without keys there is one group; its few bracket rows are broadcast to every task.
     joined = v.join(brackets, keys, "inner") if keys else v.join(F.broadcast(brackets), how="inner")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metroflux.sources.sinks import materialize
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -89,11 +91,10 @@ def population_std(col) -> Column:
 def attach_group_stat(facts: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a per-group statistics table back onto the facts.
 
-    The statistics table has one row per key, so its size is bounded by the key domain. No
-    broadcast hint is given: adaptive execution measures the aggregated side at run time and
-    switches to a broadcast join when it is small, falling back to a sort-merge join otherwise.
+    The statistics are stored first, so Spark plans the join from their real size: small ones are
+    broadcast and the facts stay where they are, large ones meet the facts in a sort-merge join.
     """
-    return facts.join(stats, on=list(keys), how="left")
+    return facts.join(materialize(facts.sparkSession, stats, "group_stats"), on=list(keys), how="left")
 
 
 def scalar_stat(df: DataFrame, expr: Column) -> Column:

@@ -30,7 +30,12 @@ def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 
 def csv_to_parquet(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, out_path: str,
                    **csv_options) -> DataFrame:
-    """Convert a named set of delimited files to one Parquet table; returns the written rows."""
+    """Convert a named set of delimited files to one Parquet table; returns the written rows.
+
+    Paths may hold wildcards; Spark lists them, so they can lie in any store. No path is an error.
+    """
+    if not paths:
+        raise ValueError("no files to convert")
     df = scan_csv(spark, paths, schema, **csv_options)
     write_parquet(df, out_path)
     return spark.read.parquet(out_path)

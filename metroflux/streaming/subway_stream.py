@@ -1,10 +1,8 @@
 """Streaming ingest of daily stop files into a date-partitioned table.
 
-The stream reads new files from a landing folder, and each micro-batch appends only rows whose
-date is not yet stored. A replayed micro-batch (after a stop between its write and its checkpoint
-commit) finds its dates already stored and adds nothing, so restarts neither duplicate nor lose
-rows. Each daily file is read whole within one micro-batch, so a date is never split across
-batches.
+Spark's file sink stores each micro-batch and records it in the table's own log. A micro-batch that is
+replayed after a stop, even one in the middle of its commit, counts once, and files of one date may
+arrive in any number of batches.
 """
 
 from __future__ import annotations
@@ -22,15 +20,8 @@ def stream_daily_files(spark: SparkSession, source_dir: str, schema: T.StructTyp
     reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(source_dir)
-    columns = [f.name for f in schema.fields]
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        done = ingest.stored_dates(spark, store_path, date_col)
-        ingest.append_new_dates(spark, batch.select(*columns), store_path, [done], date_col)
-
-    query = (stream.writeStream.foreachBatch(append_batch)
-             .option("checkpointLocation", checkpoint_path)
+    query = (reader.load(source_dir).writeStream.format("parquet").partitionBy(date_col)
+             .option("path", store_path).option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     failure = query.exception()
