@@ -93,6 +93,48 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, mixed[at]
 
 
+def _row_hash(around: np.ndarray, start: int, end: int) -> np.ndarray:
+    """A number for the bytes from ``start`` to ``end`` of each surrounding."""
+    words, rows = rolling_words(np.ascontiguousarray(around).ravel()), np.arange(len(around)) * AROUND
+    key = np.zeros(len(around), np.uint64)
+    for k in (*range(start, end - 8, 8), end - 8):
+        key = ((key ^ key >> np.uint64(31)) + words[rows + k]) * np.uint64(0x9E3779B97F4A7C15)
+    return key
+
+
+def distinct_rows(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that stand for equal surroundings, and which of them each row equals."""
+    key = _row_hash(around, 0, AROUND)
+    order = np.argsort(key, kind="stable")
+    ranked, key = np.ascontiguousarray(around[order]).view("<u4"), key[order]
+    new = np.ones(len(around), bool)
+    new[1:] = (key[1:] != key[:-1]) | (ranked[1:] != ranked[:-1]).any(axis=1)
+    which = np.empty(len(around), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
+def may_share_strings(around: np.ndarray) -> np.ndarray:
+    """False for distinct surroundings that share no string with another one.
+
+    A string holds half of what is beside its anchor on one side at least, so a shared string repeats the
+    anchor together with that many bytes to its left or to its right.
+    """
+    first, half = PLACES - 1, (PLACES - 1) // 2
+    keep = np.zeros(len(around), bool)
+    for start in (first - half, first):
+        key = _row_hash(around, start, start + half + ANCHOR)
+        order = np.argsort(key)
+        same = key[order[1:]] == key[order[:-1]]
+        keep[order[1:][same]] = keep[order[:-1][same]] = True
+    return keep
+
+
+def inside_places(around: np.ndarray) -> np.ndarray:
+    """Per (row, place), whether the string that starts there lies inside its document."""
+    return ~_slide((around == OUTSIDE).T, LENGTH, np.logical_or)[:PLACES].T if len(around) else np.zeros((0, PLACES), bool)
+
+
 class Block:
     """One stored block: its documents, anchors and, once known, its repeated anchors."""
 
@@ -121,7 +163,7 @@ class Block:
         place = at[:, None] + np.arange(-(PLACES - 1), AROUND - PLACES + 1)[None, :]
         inside = (place >= self.ends[doc][:, None]) & (place < self.ends[doc + 1][:, None])
         bytes_ = np.where(inside, self.data[np.clip(place, 0, len(self.data) - 1)], OUTSIDE).astype(np.uint8)
-        _, first, which = np.unique(bytes_.view(f"V{AROUND}").ravel(), return_index=True, return_inverse=True) if len(at) else (0, at, at)
+        first, which = distinct_rows(bytes_)
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, which, self.ids[doc])
         return at, self.ids[doc], which, owner, bytes_[first]
@@ -157,10 +199,10 @@ def first_owners(around: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
     """One shard's distinct strings in order, their first documents, and which string starts at each
     (row, place) of ``around``, or -1 where it would leave the document."""
     text, size = np.ascontiguousarray(around).ravel(), AROUND
-    whole = _slide((around == OUTSIDE).T, LENGTH, np.logical_or)[:PLACES].T
+    inside = inside_places(around)
     order = refine_suffixes(text, LENGTH)
     row, place = order // size, order % size
-    good = (place < PLACES) & ~whole[row, np.minimum(place, PLACES - 1)]
+    good = (place < PLACES) & inside[row, np.minimum(place, PLACES - 1)]
     order, row, place = order[good], row[good], place[good]
     which = np.full((len(around), PLACES), -1)
     if not len(order):
@@ -176,18 +218,36 @@ def first_owners(around: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
     return strings, np.minimum.reduceat(owner[row], starts), which
 
 
-def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = 30_000) -> np.ndarray:
-    """Per surrounding, a bit for each place whose string also starts in a document before ``owner``."""
+def _earliest(around: np.ndarray, owner: np.ndarray, shard_rows: int) -> np.ndarray:
+    """Per (row, place), the first document of the string that starts there, by suffix arrays of shards."""
+    never = np.iinfo(np.int64).max
     shards = [(a, *first_owners(around[a:a + shard_rows], owner[a:a + shard_rows])) for a in range(0, len(around), shard_rows)]
-    bits = np.zeros(len(around), np.uint32)
+    earliest = np.full((len(around), PLACES), never)
     for a, strings, firsts, which in shards:
         firsts = firsts.copy()
         for b, others, theirs, _ in shards:
             if a != b and len(others) and len(strings):
                 found = np.minimum(np.searchsorted(others, strings), len(others) - 1)
                 firsts = np.where(others[found] == strings, np.minimum(firsts, theirs[found]), firsts)
-        earlier = (which >= 0) & (np.append(firsts, np.iinfo(np.int64).max)[which] < owner[a:a + len(which), None])
-        bits[a:a + len(which)] = (earlier << np.arange(PLACES)).sum(axis=1)
+        earliest[a:a + len(which)] = np.append(firsts, never)[which]
+    return earliest
+
+
+def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = 30_000) -> np.ndarray:
+    """Per surrounding, a bit for each place whose string also starts in a document before ``owner``.
+
+    Equal surroundings are judged once, and only those that may share a string with a different one are sorted.
+    """
+    rows, which = distinct_rows(around)
+    texts, first = around[rows], np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, owner)
+    shared = np.flatnonzero(may_share_strings(texts))
+    earliest = np.repeat(first[:, None], PLACES, axis=1)
+    earliest[shared] = _earliest(texts[shared], first[shared], shard_rows)
+    inside = inside_places(texts)
+    bits = np.zeros(len(around), np.uint32)
+    for k in range(PLACES):
+        bits |= (inside[which, k] & (earliest[which, k] < owner)).astype(np.uint32) << np.uint32(k)
     return bits
 
 
@@ -248,8 +308,7 @@ def _clean_documents(buckets: int):
         for bucket, part in block.by_bucket(_spread(around, buckets)):
             bits[part] = sent[bucket]
         # A later document with equal surroundings repeats every string in them that lies inside the document.
-        whole = _slide((around == OUTSIDE).T, LENGTH, np.logical_or)[:PLACES].T if len(around) else np.zeros((0, PLACES), bool)
-        every = (~whole << np.arange(PLACES)).sum(axis=1).astype(np.uint32)
+        every = (inside_places(around) << np.arange(PLACES)).sum(axis=1).astype(np.uint32)
         mine = np.where(doc > owner[which], every[which], bits[which]) if len(at) else bits
         change = np.zeros(len(block.data) + 1, np.int64)
         for k in range(PLACES):
