@@ -7,19 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that a lookup ships to every task instead of shuffling the facts.
+# Largest dimension that a lookup ships to every task instead of shuffling the facts: its rows, and
+# its characters written as text.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_SIZE_LIMIT = 100_000_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it holds at most ``max_rows`` rows.
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_size: int = BROADCAST_SIZE_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking that it holds at most ``max_rows`` rows and ``max_size`` characters.
 
     The check reads at most ``max_rows + 1`` rows. A larger dimension is returned unmarked and the
     planner joins it by shuffle (sort-merge), with adaptive execution free to re-plan at run time.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    width = F.length(F.to_json(F.struct(*dim.columns)))
+    rows, size = dim.select(width.alias("width")).limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum("width")).first()
+    return F.broadcast(dim) if rows <= max_rows and (size or 0) <= max_size else dim
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -13,12 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflux.operators.stats import attach_group_stat, exact_percentile, group_quantiles
+from metroflux.sources.sinks import materialize
+
+
+def _sample_skewness(c: Column, frame) -> Column:
+    n = F.count(c).over(frame)
+    return F.when(n > 2, F.skewness(c).over(frame) * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+def _sample_kurtosis(c: Column, frame) -> Column:
+    n = F.count(c).over(frame)
+    return F.when(n > 3, ((n + 1) * F.kurtosis(c).over(frame) + 6) * (n - 1) / ((n - 2) * (n - 3)))
+
 
 ROLLING_FUNCTIONS = {
     "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "count": F.count,
     "std": F.stddev_samp, "var": F.var_samp, "median": lambda c: F.percentile(c, F.lit(0.5)),
-    "skew": F.skewness, "kurt": F.kurtosis,
 }
+#: Estimates for a sample, which correct the population formula for the number of values.
+ROLLING_SHAPES = {"skew": _sample_skewness, "kurt": _sample_kurtosis}
 
 
 def _window(partition_by: Sequence[str], order_by: Sequence[str]):
@@ -33,7 +46,8 @@ def rolling(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
     """
     min_periods = window if min_periods is None else min_periods
     frame = _window(partition_by, order_by).rowsBetween(-(window - 1), 0)
-    value = ROLLING_FUNCTIONS[how](F.col(column)).over(frame)
+    c = F.col(column)
+    value = ROLLING_SHAPES[how](c, frame) if how in ROLLING_SHAPES else ROLLING_FUNCTIONS[how](c).over(frame)
     enough = F.count(F.col(column)).over(frame) >= F.lit(min_periods)
     return df.withColumn(out or f"{column}_{how}", F.when(enough, value.cast("double")))
 
@@ -60,7 +74,8 @@ def _rows_before(counts: DataFrame, keys: Sequence[str], column: str, weight: st
 
     With group keys this is a window per group. Without keys the values are range-partitioned
     and each partition's running total is shifted by the totals of the partitions before it, so
-    no single task orders every value.
+    no single task orders every value. The partitions are stored, as both totals must come from the
+    same partitioning.
     """
     if keys:
         w = Window.partitionBy(*keys).orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
@@ -68,6 +83,7 @@ def _rows_before(counts: DataFrame, keys: Sequence[str], column: str, weight: st
     ranged = counts.repartitionByRange(column).withColumn("__pid", F.spark_partition_id())
     local = ranged.withColumn("__local", F.coalesce(F.sum(weight).over(
         Window.partitionBy("__pid").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    local = materialize(counts.sparkSession, local, "sorted_values")
     sizes = local.groupBy("__pid").agg(F.sum(weight).alias("__size"))
     offsets = sizes.select("__pid", F.coalesce(F.sum("__size").over(
         Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
@@ -284,7 +300,10 @@ def pivot(df: DataFrame, index: Sequence[str], columns: str, aggregates: Mapping
         name = next(iter(aggregates))
         out = out.toDF(*index, *[f"{name}, {c}" for c in out.columns[len(index):]])
     else:
-        out = out.toDF(*index, *[", ".join(reversed(c.split("_", 1))) if "_" in c else c for c in out.columns[len(index):]])
+        # Spark names a cell column "value_metric", with the metrics in order for each value.
+        names = list(aggregates)
+        cells = [(names[i % len(names)], c) for i, c in enumerate(out.columns[len(index):])]
+        out = out.toDF(*index, *[f"{name}, {c.removesuffix(f'_{name}')}" for name, c in cells])
     if margins:
         totals = df.groupBy(*index).agg(*[expr.alias(f"{name}, {margin_label}") for name, expr in aggregates.items()])
         out = out.join(totals, list(index), "left")

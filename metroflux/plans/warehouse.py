@@ -75,14 +75,12 @@ def _chains(spark: SparkSession, tables_dir: str) -> dict[str, list[tuple[str, C
 
     yellow = [
         ("clean_yellow_trips", lambda _: write("yellow_clean", taxi.clean_yellow(read_table(spark, tables_dir, "yellow_trips"), zones))),
-        ("yellow_trip_features", lambda prev: write("yellow_features", taxi.taxi_feature_table(prev.drop(
-            *[c for c in prev.columns if c.startswith(("PU_", "DO_"))]), *taxi.YELLOW_TIMES))),
+        ("yellow_trip_features", lambda prev: write("yellow_features", taxi.taxi_feature_table(prev, *taxi.YELLOW_TIMES))),
         ("load_yellow", loader("yellow")),
     ]
     green = [
         ("clean_green_trips", lambda _: write("green_clean", taxi.clean_green(read_table(spark, tables_dir, "green_trips"), zones))),
-        ("green_trip_features", lambda prev: write("green_features", taxi.taxi_feature_table(prev.drop(
-            *[c for c in prev.columns if c.startswith(("PU_", "DO_"))]), *taxi.GREEN_TIMES))),
+        ("green_trip_features", lambda prev: write("green_features", taxi.taxi_feature_table(prev, *taxi.GREEN_TIMES))),
         ("load_green", loader("green")),
     ]
     fhvhv = [
