@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. V
 forms that no pattern accepts (a phone number without its country code, say). Tokens with a digit or an
 ``@`` become nodes of a random field: each has a potential by its shape, neighbours share a chain
 potential, and equal tokens anywhere in the document share a skip potential, so a label found in one
-place carries over to the others. Tokens inside pattern spans are fixed to their kind; loopy message
+place carries over to the others. So do tokens of equal values in another form: numbers with the same
+last seven digits, however they are separated, and addresses that differ only in marks. Tokens inside pattern spans are fixed to their kind; loopy message
 passing labels the rest. Shape and chain potentials are counted over the whole corpus. All other words
 are known to be outside, which cuts the chain there without changing the result.
 
@@ -32,6 +33,9 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
+#: Numbers that share so many last digits are one value; what precedes them is an area or country code.
+VALUE_DIGITS = 7
+LONGEST_VALUE = 19
 SPAN = tuple[int, int, int]
 
 
@@ -79,12 +83,63 @@ def adjacent(text: str, places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(i, i + 1) for i in range(len(places) - 1) if not text[places[i][1]:places[i + 1][0]].strip(" .,;:!?\"'")]
 
 
+def _agreeing(digits: list[str], near: set[tuple[int, int]], i: int, j: int) -> Iterator[tuple[int, int]]:
+    """Pairs of tokens that hold the same digits of two numbers, which end at ``i`` and ``j``."""
+    a, b, seen = digits[i], digits[j], 0
+    while a and b and seen < LONGEST_VALUE:
+        size = min(len(a), len(b))
+        agree = a[-size:] == b[-size:]
+        if agree or seen < VALUE_DIGITS:
+            yield i, j
+        if not agree:
+            return
+        a, b, seen = a[:-size], b[:-size], seen + size
+        if not a and (i - 1, i) in near:
+            i, a = i - 1, digits[i - 1]
+        if not b and (j - 1, j) in near:
+            j, b = j - 1, digits[j - 1]
+
+
+def equal_values(text: str, places: list[tuple[int, int]], fixed: list[int], near: set[tuple[int, int]]) -> set[tuple[int, int]]:
+    """Pairs of tokens that belong to equal values, in whatever form each is written.
+
+    A value is tied to the one before it and to the first labelled one.
+    """
+    words = [text[a:b] for a, b in places]
+    digits = ["" if "@" in w else _digits(w) for w in words]
+    groups: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for i, word in enumerate(words):
+        first, key = i, digits[i]
+        while digits[i] and len(key) < VALUE_DIGITS and (first - 1, first) in near and digits[first - 1]:
+            first -= 1
+            key = digits[first] + key
+        if "@" in word:
+            key = "@" + re.sub(r"[\W_]", "", word.lower())
+        elif len(key) < VALUE_DIGITS:
+            continue
+        else:
+            key = key[-VALUE_DIGITS:]
+        if not groups[key] or groups[key][-1][1] < first:
+            groups[key].append((first, i))
+    pairs = set()
+    for group in groups.values():
+        ends = [i for _, i in group]
+        known = next((i for i in ends if fixed[i]), None)
+        for i, j in {*zip(ends, ends[1:], strict=False), *((min(i, known), max(i, known)) for i in ends if known is not None and i != known)}:
+            pairs |= {(i, j)} if "@" in words[i] else set(_agreeing(digits, near, i, j))
+    return pairs
+
+
 class SkipChainField:
-    """Potentials as logarithms: ``shapes`` per shape and label, ``chain`` and ``skip`` per pair of labels."""
+    """Potentials as logarithms: ``shapes`` per shape and label, ``chain``, ``skip`` and ``value`` per pair of labels.
+
+    ``skip`` ties equal tokens, which may be short and equal by chance; ``value`` ties equal values, which
+    hardly are, so it outweighs a form that no pattern accepts.
+    """
 
-    def __init__(self, shapes: dict[str, list[float]], chain: list[list[float]], skip_weight: float = 3.0):
+    def __init__(self, shapes: dict[str, list[float]], chain: list[list[float]], skip_weight: float = 3.0, value_weight: float = 5.0):
         self.shapes, self.chain = shapes, np.array(chain)
-        self.skip = skip_weight * np.eye(len(LABELS))
+        self.skip, self.value = skip_weight * np.eye(len(LABELS)), value_weight * np.eye(len(LABELS))
 
     def beliefs(self, unary: np.ndarray, edges: list[tuple[int, int, np.ndarray]], rounds: int = 20) -> np.ndarray:
         """Label probabilities of every node by loopy message passing with damping."""
@@ -115,7 +170,9 @@ class SkipChainField:
         for i, (a, b) in enumerate(places):
             if len(_digits(text[a:b])) >= 3 or "@" in text[a:b]:
                 groups[text[a:b].lower()].append(i)
-        if all(len({fixed[i] > 0 for i in g}) == 1 for g in groups.values()):
+        near = adjacent(text, places)
+        values = equal_values(text, places, fixed, set(near))
+        if all(len({fixed[i] > 0 for i in g}) == 1 for g in [*groups.values(), *values]):
             return []  # no label can carry over: the shape potentials alone never reach a kind
         unary = np.array([self.shapes.get(shape(text[a:b]), [0.0] * len(LABELS)) for a, b in places])
         for i, label in enumerate(fixed):
@@ -127,8 +184,12 @@ class SkipChainField:
         for g in groups.values():
             known = next((i for i in g if fixed[i]), None)
             skips |= {(min(i, known), max(i, known)) for i in g if known is not None and i != known}
-        near = adjacent(text, places)
-        chance = self.beliefs(unary, [(i, j, self.chain) for i, j in near] + [(i, j, self.skip) for i, j in sorted(skips)])
+        # One edge for all ties of two tokens: parallel edges would echo their own messages.
+        edges: dict[tuple[int, int], np.ndarray] = {}
+        for ties, pair in ((near, self.chain), (sorted(skips), self.skip), (sorted(values), self.value)):
+            for tie in ties:
+                edges[tie] = edges[tie] + pair if tie in edges else pair
+        chance = self.beliefs(unary, [(*tie, pair) for tie, pair in edges.items()])
         joined, out = set(near), []
         for i, (a, b) in enumerate(places):
             kind = int(chance[i].argmax())

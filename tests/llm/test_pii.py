@@ -46,3 +46,12 @@ def test_beliefs_match_enumeration_on_a_tree():
             exact[i, k] += weight
     got = pii.SkipChainField({}, np.zeros((5, 5)).tolist()).beliefs(unary, edges, rounds=100)
     assert np.allclose(got, exact / exact.sum(axis=1, keepdims=True), atol=1e-2)
+
+
+@pytest.mark.parametrize("text, value", [
+    ("Call +12145550909 now, later 214-555-0909 too", "214-555-0909"), ("Call +1 214 555 0909 now, later 2145550909 too", "2145550909"),
+    ("Call +12145550909 now, later 214 555 0909 too", "214 555 0909"), ("Ask jo.doe@example.com or jo_doe@example-com now", "jo_doe@example-com"),
+])
+def test_equal_values_in_another_form_share_their_label(docs, text, value):
+    base = pii.pattern_spans(text)
+    assert [text[a:b] for a, _, b in pii.train_field(docs).added_spans(text, base)] == [value]
