@@ -163,18 +163,18 @@ class SkipChainField:
 
     def added_spans(self, text: str, base: list[SPAN], least: float = 0.9) -> list[SPAN]:
         """Spans outside the pattern spans whose label is at least ``least`` likely."""
-        if not base:
-            return []
         places, fixed = tokens(text, base)
+        if all(fixed):
+            return []
         groups = defaultdict(list)
         for i, (a, b) in enumerate(places):
             if len(_digits(text[a:b])) >= 3 or "@" in text[a:b]:
                 groups[text[a:b].lower()].append(i)
         near = adjacent(text, places)
         values = equal_values(text, places, fixed, set(near))
-        if all(len({fixed[i] > 0 for i in g}) == 1 for g in [*groups.values(), *values]):
-            return []  # no label can carry over: the shape potentials alone never reach a kind
         unary = np.array([self.shapes.get(shape(text[a:b]), [0.0] * len(LABELS)) for a, b in places])
+        for g in groups.values():
+            unary[g] /= len(g)  # equal tokens have one shape, which is evidence only once
         for i, label in enumerate(fixed):
             if label:
                 unary[i] = -50.0

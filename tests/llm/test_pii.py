@@ -55,3 +55,12 @@ def test_beliefs_match_enumeration_on_a_tree():
 def test_equal_values_in_another_form_share_their_label(docs, text, value):
     base = pii.pattern_spans(text)
     assert [text[a:b] for a, _, b in pii.train_field(docs).added_spans(text, base)] == [value]
+
+
+def test_labels_reach_neighbours_without_repeated_tokens(spark):
+    rows = [f"Call {PHONE} now", "Rows 12 13 14 15 16", "Hosts 10.0.0.1 10.0.0.2 10.0.0.3", "To a@b.cc c@d.ee e@f.gg", f"Cards {CARD}, {CARD}"]
+    field = pii.train_field(spark.createDataFrame([(r,) for r in rows * 100], "text string"))
+    text = f"{PHONE}, (972) 555-0910"
+    assert [text[a:b] for a, _, b in field.added_spans(text, pii.pattern_spans(text))] == ["(972) 555-0910"]
+    # Repeating a mistyped card doesn't make it one.
+    assert field.added_spans("Rows 4539148803436468! 4539148803436468! 4539148803436468!", []) == []
