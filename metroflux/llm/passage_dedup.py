@@ -8,10 +8,13 @@ the string alone.
 1. Documents are packed into compressed blocks, stored once.
 2. Anchor hashes meet in buckets; an anchor that occurs once can't lie in a repeated string.
 3. Around each repeated anchor, its block sends the surrounding bytes, equal surroundings once with
-   their smallest document, so that a passage in a third of all documents costs a row per block.
+   their smallest document. An anchor of very many documents has too many different surroundings for
+   one task; there the block finds the distinct strings itself and sends their 64-bit hashes, which
+   spread over all buckets, so that a string in a third of all documents costs an entry per block.
 4. A bucket splits its surroundings into shards of bounded size. Each shard gets a suffix array by
    Larsson-Sadakane refinement and common prefixes of its neighbours, which give its distinct strings
-   and their first documents; shards are merged by binary search.
+   and their first documents; shards are merged by binary search. Hashed strings only need the
+   smallest of their first documents.
 5. Each block marks the covered bytes of its documents.
 
 Defined results: NULL texts are empty; rows that repeat a doc id are one document's copies and don't
@@ -39,6 +42,7 @@ PLACES = LENGTH - ANCHOR + 1
 AROUND = LENGTH + PLACES - 1
 OUTSIDE = 0xFF  # never occurs in UTF-8
 BLOCK_BYTES = 2_000_000
+SHARD_ROWS = 30_000
 
 
 def _squeeze(data: bytes) -> bytes:
@@ -94,8 +98,8 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _row_hash(around: np.ndarray, start: int, end: int) -> np.ndarray:
-    """A number for the bytes from ``start`` to ``end`` of each surrounding."""
-    words, rows = rolling_words(np.ascontiguousarray(around).ravel()), np.arange(len(around)) * AROUND
+    """A number for the bytes from ``start`` to ``end`` of each row."""
+    words, rows = rolling_words(np.ascontiguousarray(around).ravel()), np.arange(len(around)) * around.shape[1]
     key = np.zeros(len(around), np.uint64)
     for k in (*range(start, end - 8, 8), end - 8):
         key = ((key ^ key >> np.uint64(31)) + words[rows + k]) * np.uint64(0x9E3779B97F4A7C15)
@@ -150,14 +154,14 @@ class Block:
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
         return ((int(bucket[part[0]]), part) for part in np.split(order, cuts) if len(part))
 
-    def surroundings(self, marks: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def surroundings(self, marks: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Around the repeated anchors that ``marks`` names: positions and owners of all, then the distinct
-        surroundings as (which one each anchor has, their first documents, their bytes)."""
-        flags = {m["bucket"]: np.unpackbits(np.frombuffer(m["marks"], np.uint8)).astype(bool) for m in marks}
-        keep = np.zeros(len(self.at), bool)
+        surroundings as (which one each anchor has, their first documents, their bytes, whether their anchor is hot)."""
+        flags = {m["bucket"]: [np.unpackbits(np.frombuffer(m[k], np.uint8)).astype(bool) for k in ("marks", "hot")] for m in marks}
+        keep, hot = np.zeros(len(self.at), bool), np.zeros(len(self.at), bool)
         for bucket, part in self.by_bucket(self.bucket):
             if bucket in flags:
-                keep[part] = flags[bucket][:len(part)]
+                keep[part], hot[part] = (f[:len(part)] for f in flags[bucket])
         at = self.at[keep]
         doc = np.searchsorted(self.ends, at, side="right") - 1
         place = at[:, None] + np.arange(-(PLACES - 1), AROUND - PLACES + 1)[None, :]
@@ -166,7 +170,7 @@ class Block:
         first, which = distinct_rows(bytes_)
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, which, self.ids[doc])
-        return at, self.ids[doc], which, owner, bytes_[first]
+        return at, self.ids[doc], which, owner, bytes_[first], hot[keep][first]
 
 
 def refine_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -233,7 +237,21 @@ def _earliest(around: np.ndarray, owner: np.ndarray, shard_rows: int) -> np.ndar
     return earliest
 
 
-def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = 30_000) -> np.ndarray:
+def hashed_strings(around: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct strings of each shard, their first documents, and which string starts at each
+    (row, place), or -1 where it would leave the document."""
+    hashes, firsts, places, count = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, PLACES), np.int64)], 0
+    for a in range(0, len(around), SHARD_ROWS):
+        strings, first, which = first_owners(around[a:a + SHARD_ROWS], owner[a:a + SHARD_ROWS])
+        key = _row_hash(np.frombuffer(strings.tobytes(), np.uint8).reshape(-1, LENGTH), 0, LENGTH)
+        hashes.append((key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93))
+        firsts.append(first)
+        places.append(np.where(which < 0, -1, which + count))
+        count += len(first)
+    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(places)
+
+
+def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = SHARD_ROWS) -> np.ndarray:
     """Per surrounding, a bit for each place whose string also starts in a document before ``owner``.
 
     Equal surroundings are judged once, and only those that may share a string with a different one are sorted.
@@ -270,13 +288,17 @@ def _send_anchors(name: int, block: Block, _: dict):
         yield bucket, name, block.hash[part].astype(np.uint32).tobytes()
 
 
-def _repeated_anchors(group: pa.Table) -> pa.Table:
-    hashes = [np.frombuffer(h.as_py(), np.uint32) for h in group["anchors"]]
-    _, which, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    marks = np.split(n[which] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-    some = [i for i, m in enumerate(marks) if m.any()]
-    return pa.table({"block": group["block"].take(pa.array(some, pa.int64())), "bucket": group["bucket"].take(pa.array(some, pa.int64())),
-                     "marks": pa.array([np.packbits(marks[i]).tobytes() for i in some], pa.binary())})
+def _repeated_anchors(hot_rows: int):
+    """Marks the anchors that occur more than once, and those that occur more than ``hot_rows`` times."""
+
+    def work(group: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(h.as_py(), np.uint32) for h in group["anchors"]]
+        _, which, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        marks, hot = (np.split(n[which] > least, np.cumsum([len(h) for h in hashes])[:-1]) for least in (1, hot_rows))
+        some = [i for i, m in enumerate(marks) if m.any()]
+        return pa.table({"block": group["block"].take(pa.array(some, pa.int64())), "bucket": group["bucket"].take(pa.array(some, pa.int64())),
+                         **{name: pa.array([np.packbits(m[i]).tobytes() for i in some], pa.binary()) for name, m in (("marks", marks), ("hot", hot))}})
+    return work
 
 
 def _spread(around: np.ndarray, buckets: int) -> np.ndarray:
@@ -285,16 +307,33 @@ def _spread(around: np.ndarray, buckets: int) -> np.ndarray:
     return (word * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(buckets)
 
 
+def _spread_strings(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hashed string: a negative number, to tell them from surroundings."""
+    return -1 - ((hashes >> np.uint64(24)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _send_surroundings(buckets: int):
     def work(name: int, block: Block, row: dict):
-        *_, owner, around = block.surroundings(row["marks"] or [])
+        *_, owner, around, hot = block.surroundings(row["marks"] or [])
+        hashes, firsts, _ = hashed_strings(around[hot], owner[hot])
+        for bucket, part in block.by_bucket(_spread_strings(hashes, buckets)):
+            yield bucket, name, firsts[part].tobytes(), _squeeze(hashes[part].tobytes())
+        owner, around = owner[~hot], around[~hot]
         for bucket, part in block.by_bucket(_spread(around, buckets)):
             yield bucket, name, owner[part].tobytes(), _squeeze(around[part].tobytes())
     return work
 
 
 def _judge_surroundings(group: pa.Table) -> pa.Table:
+    """The covered places of surroundings, or the first documents of hashed strings."""
     owners = [np.frombuffer(o.as_py(), np.int64) for o in group["owners"]]
+    if group["bucket"][0].as_py() < 0:
+        hashes = np.concatenate([np.frombuffer(_expand(a.as_py()), np.uint64) for a in group["around"]])
+        distinct, which = np.unique(hashes, return_inverse=True)
+        first = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(first, which, np.concatenate(owners))
+        firsts = np.split(first[which], np.cumsum([len(o) for o in owners])[:-1])
+        return pa.table({"block": group["block"], "bucket": group["bucket"], "bits": pa.array([f.tobytes() for f in firsts], pa.binary())})
     around = np.concatenate([np.frombuffer(_expand(a.as_py()), np.uint8).reshape(-1, AROUND) for a in group["around"]])
     bits = np.split(covered_places(around, np.concatenate(owners)), np.cumsum([len(o) for o in owners])[:-1])
     return pa.table({"block": group["block"], "bucket": group["bucket"], "bits": pa.array([b.tobytes() for b in bits], pa.binary())})
@@ -302,11 +341,17 @@ def _judge_surroundings(group: pa.Table) -> pa.Table:
 
 def _clean_documents(buckets: int):
     def work(name: int, block: Block, row: dict):
-        at, doc, which, owner, around = block.surroundings(row["marks"] or [])
+        at, doc, which, owner, around, hot = block.surroundings(row["marks"] or [])
         bits = np.zeros(len(owner), np.uint32)
-        sent = {b["bucket"]: np.frombuffer(b["bits"], np.uint32) for b in row["judged"] or []}
-        for bucket, part in block.by_bucket(_spread(around, buckets)):
-            bits[part] = sent[bucket]
+        sent = {b["bucket"]: b["bits"] for b in row["judged"] or []}
+        cold = np.flatnonzero(~hot)
+        for bucket, part in block.by_bucket(_spread(around[cold], buckets)):
+            bits[cold[part]] = np.frombuffer(sent[bucket], np.uint32)
+        hashes, firsts, string = hashed_strings(around[hot], owner[hot])
+        for bucket, part in block.by_bucket(_spread_strings(hashes, buckets)):
+            firsts[part] = np.frombuffer(sent[bucket], np.int64)
+        earlier = np.append(firsts, np.iinfo(np.int64).max)[string] < owner[hot][:, None]
+        bits[hot] = (earlier << np.arange(PLACES)).sum(axis=1).astype(np.uint32)
         # A later document with equal surroundings repeats every string in them that lies inside the document.
         every = (inside_places(around) << np.arange(PLACES)).sum(axis=1).astype(np.uint32)
         mine = np.where(doc > owner[which], every[which], bits[which]) if len(at) else bits
@@ -324,15 +369,18 @@ def _clean_documents(buckets: int):
     return work
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_bytes: int = 1_500_000) -> DataFrame:
-    """(``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) per row; ``kept`` are the bytes that stay."""
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", bucket_bytes: int = 1_500_000, hot_rows: int = SHARD_ROWS) -> DataFrame:
+    """(``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) per row; ``kept`` are the bytes that stay.
+
+    No task gets the surroundings of an anchor that occurs more than ``hot_rows`` times.
+    """
     spark = docs.sparkSession
     blocks = materialize(spark, pack_blocks(docs, key, text), "text_blocks")
     size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = 12 + size // bucket_bytes
     sent = _each_block(blocks, buckets, _send_anchors, "bucket long, block long, anchors binary")
-    repeated = sent.groupBy("bucket").applyInArrow(_repeated_anchors, "block long, bucket long, marks binary")
-    marks = materialize(spark, repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "marks")).alias("marks")), "repeated_anchors")
+    repeated = sent.groupBy("bucket").applyInArrow(_repeated_anchors(hot_rows), "block long, bucket long, marks binary, hot binary")
+    marks = materialize(spark, repeated.groupBy("block").agg(F.collect_list(F.struct("bucket", "marks", "hot")).alias("marks")), "repeated_anchors")
     marked = blocks.join(marks, "block", "left")
     around = _each_block(marked, buckets, _send_surroundings(buckets), "bucket long, block long, owners binary, around binary")
     judged = around.groupBy("bucket").applyInArrow(_judge_surroundings, "block long, bucket long, bits binary")

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from metroflux.llm import passage_dedup as dedup
 
@@ -46,9 +48,25 @@ def test_matches_brute_force(spark, monkeypatch):
         monkeypatch.setattr(dedup, "BLOCK_BYTES", size)
         got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in dedup.remove_repeated_passages(df).collect())
         assert got == want
+        got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in dedup.remove_repeated_passages(df, hot_rows=5).collect())
+        assert got == want
     assert dedup.remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_no_task_gets_all_surroundings_of_a_hot_passage(spark):
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(60)
+    docs = dedup.pack_blocks(spark.createDataFrame([(i, prose(60) + passage + prose(60)) for i in range(2000)], "doc_id long, text string").coalesce(1), "doc_id", "text").first()
+    block = dedup.Block(docs["ids"], docs["ends"], docs["data"], 12)
+    sent = pa.table(dict(zip(("bucket", "block", "anchors"), map(list, zip(*dedup._send_anchors(1, block, {}), strict=True)), strict=True)))
+    marks = [m for b in range(12) for m in dedup._repeated_anchors(500)(sent.filter(pc.equal(sent["bucket"], b))).to_pylist()]
+    rows = [(b, len(owners) // 8) for b, _, owners, _ in dedup._send_surroundings(12)(1, block, {"marks": marks})]
+    assert all(n < 500 for b, n in rows if b >= 0)
+    strings = [n for b, n in rows if b < 0]
+    assert len(strings) == 12 and max(strings) < 1.2 * sum(strings) / 12
+
+
 def test_shards_merge_to_the_same_answer():
     rng = np.random.default_rng(1)
     around = rng.integers(97, 99, (400, dedup.AROUND), dtype=np.uint8)
