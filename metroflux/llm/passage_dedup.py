@@ -18,7 +18,8 @@ the string alone.
 5. Each block marks the covered bytes of its documents.
 
 Defined results: NULL texts are empty; rows that repeat a doc id are one document's copies and don't
-remove each other; an empty table gives an empty result.
+remove each other; rows without a doc id keep their NULL and count as copies of one document after all
+others (with the largest possible id); an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ ANCHOR = 24
 PLACES = LENGTH - ANCHOR + 1
 AROUND = LENGTH + PLACES - 1
 OUTSIDE = 0xFF  # never occurs in UTF-8
+LAST_ID = np.iinfo(np.int64).max
 BLOCK_BYTES = 2_000_000
 SHARD_ROWS = 30_000
 
@@ -54,18 +56,22 @@ def _expand(data: bytes) -> bytes:
 
 
 def pack_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(``block``, ``ids``, ``ends``, ``data``): runs of whole documents with their bytes compressed."""
+    """(``block``, ``ids``, ``missing``, ``ends``, ``data``): runs of whole documents with their bytes compressed.
+
+    ``missing`` has a byte per document: whether its id is NULL, in place of which ``ids`` has the last one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1), BLOCK_BYTES):
-                ids = batch.column(0).slice(row, len(offsets) - 1).cast(pa.int64()).to_numpy(zero_copy_only=False)
-                parts = [ids.tobytes(), np.ascontiguousarray(offsets).tobytes(), _squeeze(data.tobytes())]
+                ids = batch.column(0).slice(row, len(offsets) - 1).cast(pa.int64())
+                missing = ids.is_null().to_numpy(zero_copy_only=False)
+                parts = [ids.fill_null(LAST_ID).to_numpy().tobytes(), missing.tobytes(), np.ascontiguousarray(offsets).tobytes(), _squeeze(data.tobytes())]
                 name = int.from_bytes(hashlib.sha1(b"".join(parts)).digest()[:7], "little")
-                yield pa.RecordBatch.from_arrays([pa.array([name]), *(pa.array([p], pa.binary()) for p in parts)], ["block", "ids", "ends", "data"])
+                yield pa.RecordBatch.from_arrays([pa.array([name]), *(pa.array([p], pa.binary()) for p in parts)], ["block", "ids", "missing", "ends", "data"])
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    return rows.mapInArrow(run, "block long, ids binary, ends binary, data binary")
+    return rows.mapInArrow(run, "block long, ids binary, missing binary, ends binary, data binary")
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -271,6 +277,8 @@ def covered_places(around: np.ndarray, owner: np.ndarray, shard_rows: int = SHAR
 
 def _each_block(blocks: DataFrame, buckets: int, work, schema: str) -> DataFrame:
     """Run ``work(block name, block, the row's other columns)``, which yields output rows, on every block."""
+    names, kinds = zip(*(f.split() for f in schema.split(", ")), strict=True)
+    types = [{"long": pa.int64(), "binary": pa.binary()}[k] for k in kinds]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,7 +286,7 @@ def _each_block(blocks: DataFrame, buckets: int, work, schema: str) -> DataFrame
                 row = batch.slice(i, 1).to_pylist()[0]
                 rows = list(work(row["block"], Block(row["ids"], row["ends"], row["data"], buckets), row))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], [f.split()[0] for f in schema.split(", ")])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], list(names))
 
     return blocks.mapInArrow(run, schema)
 
@@ -361,11 +369,12 @@ def _clean_documents(buckets: int):
             np.add.at(change, start, 1)
             np.add.at(change, start + LENGTH, -1)
         gone = np.cumsum(change)[:-1] > 0
+        missing = np.frombuffer(row["missing"], bool)
         for i, doc_id in enumerate(block.ids.tolist()):
             a, b = int(block.ends[i]), int(block.ends[i + 1])
             lost, kept = gone[a:b], block.data[a:b][~gone[a:b]].tobytes()
             spans = int(np.count_nonzero(np.diff(lost.astype(np.int8), prepend=0) == 1))
-            yield doc_id, b - a, int(lost.sum()), spans, kept
+            yield None if missing[i] else doc_id, b - a, int(lost.sum()), spans, kept
     return work
 
 

@@ -53,6 +53,17 @@ def test_matches_brute_force(spark, monkeypatch):
     assert dedup.remove_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_missing_ids_stay_missing_and_come_last(spark):
+    docs = corpus()[:60]
+    docs += [(None, docs[5][1]), (None, None), (None, "only here, twice, and never in a document that has an id " * 2), (None, "only here, twice, and never in a document that has an id")]
+    last = 2**63 - 1
+    want = brute_force([(last if i is None else i, t) for i, t in docs])
+    df = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    rows = dedup.remove_repeated_passages(df).collect()
+    assert sorted((last if r["doc_id"] is None else r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows) == want
+    assert sum(r["doc_id"] is None for r in dedup.remove_repeated_passages(df.where("doc_id is null")).collect()) == 4
+
+
 def test_no_task_gets_all_surroundings_of_a_hot_passage(spark):
     rng = random.Random(4)
     prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
