@@ -10,6 +10,9 @@
 ``pii``             personal data by a skip-chain conditional random field
 ``url_rules``       URL verdicts from fixed and mined rules
 ``passage_dedup``   repeated passages by suffix arrays
+``fingerprints``    prefix polynomial hashes and the likeness of edited texts
+``whitening``       whitened embeddings by Golub-Kahan-Lanczos bidiagonalisation
+``token_alignment`` tokens of two tokenizers lined up by merge path
 
 Each module holds the general operator and one job that applies it to a folder of tables.
 """
