@@ -35,7 +35,7 @@ from metroflux.sources.tables import read_table
 #: White space other than the space and the line end.
 OTHER_SPACE = r"\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A stretch: white space, text, and more of both as long as the white space does not begin with a space or line end.
-STRETCH = re.compile(f"[ \n{OTHER_SPACE}]*[^ \n{OTHER_SPACE}]*(?:[{OTHER_SPACE}][ \n{OTHER_SPACE}]*[^ \n{OTHER_SPACE}]*)*")
+STRETCH = re.compile(f"[ \n{OTHER_SPACE}]*+[^ \n{OTHER_SPACE}]*+(?:[{OTHER_SPACE}][ \n{OTHER_SPACE}]*+[^ \n{OTHER_SPACE}]*+)*+")
 
 
 def merge_path(a: np.ndarray, b: np.ndarray, work: int = 64, together: int = 16_384) -> tuple[np.ndarray, ...]:
@@ -70,6 +70,18 @@ def merge_path(a: np.ndarray, b: np.ndarray, work: int = 64, together: int = 16_
     return i[~shared], j[~shared], i[shared] - 1, j[shared]
 
 
+class Numbers(dict):
+    """Numbers keys in the order they are first asked for and lists them in ``fresh``."""
+
+    def __init__(self):
+        self.fresh: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.fresh.append(key)
+        return number
+
+
 class Aligner:
     """Aligns stretches of text and remembers them; ``totals`` are the counts of known pairs, if any.
 
@@ -81,20 +93,23 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         codec = Codec(spec)
-        self.encode_a, self.pieces_a = codec._model.encode_ordinary, codec.pieces
+        self.encode_a, pieces_a = codec._model.encode_ordinary, codec.pieces
         self.model_b, self.totals = SentencePieceProcessor(model_proto=model), totals
         names = [self.model_b.id_to_piece(i) for i in range(self.model_b.vocab_size())]
         self.pieces_b = [bytes([int(p[3:5], 16)]) if self.model_b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         if any(re.search("[^ ] |.\n|\n.", piece.decode()) for i, piece in enumerate(self.pieces_b) if not self.model_b.is_byte(i)):
             raise ValueError("a piece holds text before a space or line end, so texts cannot be cut there")
         self.space = self.model_b.piece_to_id("▁")
-        self.lengths_a = np.zeros(max(self.pieces_a) + 1, np.int64)
-        self.lengths_a[list(self.pieces_a)] = [len(p) for p in self.pieces_a.values()]
+        self.lengths_a = np.zeros(max(pieces_a) + 1, np.int64)
+        self.lengths_a[list(pieces_a)] = [len(p) for p in pieces_a.values()]
         self.lengths_b = np.array([len(p) for p in self.pieces_b])
+        # Each id as text with the mark that follows it: within a group, at the end of its A side, at its end.
+        written = [f"{i}{mark}" for side, end in ((self.lengths_a, "|"), (self.lengths_b, ";")) for mark in (",", end) for i in range(len(side))]
+        self.written = np.array(written, "S").view(np.uint8).reshape(len(written), -1)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.groups: list[bytes] = []
         self.sizes = np.zeros((0, 6), np.int64)
         self.pairs, self.rest, self.stored = [], {}, 0
@@ -106,13 +121,11 @@ class Aligner:
 
     def numbers(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The numbers of each text's stretches, after aligning those not known yet."""
-        known, fresh, found = self.known, [], []
+        found = []
         for text in texts:
             stretches = STRETCH.findall(" " + text)[:-1] if text else []
-            for s in set(stretches) - known.keys():
-                known[s] = len(known)
-                fresh.append(s)
-            found.append(np.fromiter(map(known.__getitem__, stretches), np.int64, len(stretches)))
+            found.append(np.fromiter(map(self.known.__getitem__, stretches), np.int64, len(stretches)))
+        fresh, self.known.fresh = self.known.fresh, []
         if fresh:
             self.align(fresh)
             self.stored += sum(map(len, fresh)) * 8 + 300 * len(fresh)
@@ -121,8 +134,8 @@ class Aligner:
     def align(self, stretches: list[str]) -> None:
         tokens_a, tokens_b = list(map(self.encode_a, stretches)), self.tokens_b(stretches)
         for k, s in enumerate(stretches):
-            raw = s.encode()
-            if b"".join(map(self.pieces_b.__getitem__, tokens_b[k])) != raw or b"".join(map(self.pieces_a.__getitem__, tokens_a[k])) != raw:
+            # Byte-level tokens always give the text back.
+            if b"".join(map(self.pieces_b.__getitem__, tokens_b[k])) != s.encode():
                 tokens_a[k], tokens_b[k] = [], []
         sizes = np.zeros((len(stretches), 6), np.int64)
         sizes[:, 0], sizes[:, 1] = list(map(len, tokens_a)), list(map(len, tokens_b))
@@ -135,13 +148,24 @@ class Aligner:
         pairs = a[link_a] * len(self.pieces_b) + b[link_b]
         if self.totals:
             self.score(pairs, sizes, len(self.groups))
-            listed = [",".join(map(str, a[i:k + 1].tolist())) + "|" + ",".join(map(str, b[j:m + 1].tolist())) for i, k, j, m in
-                      zip([0, *(last_a[:-1] + 1).tolist()], last_a.tolist(), [0, *(last_b[:-1] + 1).tolist()], last_b.tolist(), strict=False)]
-            self.groups += [";".join(listed[i:k]).encode() for i, k in zip([0, *closed[:-1].tolist()], closed.tolist(), strict=True)]
+            self.groups += self.listed(a, b, last_a, last_b, (sizes[:, 0] + sizes[:, 1]).cumsum())
         else:
             self.pairs.append(pairs)
         self.sizes = np.concatenate([self.sizes, sizes])
 
+    def listed(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The groups written out, as one text for every stretch; ``ends`` counts the tokens of both sides up to its end."""
+        rows, before = np.empty(len(a) + len(b), np.int64), np.concatenate([[0], last_b + 1])
+        a, b = a.copy(), b + 2 * len(self.lengths_a)
+        a[last_a] += len(self.lengths_a)
+        b[last_b] += len(self.lengths_b)
+        rows[np.arange(len(a)) + np.repeat(before[:-1], np.diff(last_a, prepend=-1))] = a
+        rows[np.arange(len(b)) + np.repeat(last_a + 1, np.diff(before))] = b
+        letters = self.written[rows]
+        cuts = np.concatenate([[0], (letters != 0).sum(axis=1).cumsum()])[ends].tolist()
+        text = letters[letters != 0].tobytes()
+        return [text[i:max(i, k - 1)] for i, k in zip([0, *cuts], cuts, strict=False)]
+
     def score(self, pairs: np.ndarray, sizes: np.ndarray, first: int) -> None:
         """Add the links' counts to ``sizes``; pairs that the totals lack are kept in ``rest``."""
         ids, counts, best = self.totals
@@ -156,7 +180,7 @@ class Aligner:
             self.rest.setdefault(k, []).append(pair)
 
 
-def pair_totals(docs: DataFrame, text: str, spec, model, store_bytes: int = 64_000_000) -> DataFrame:
+def pair_totals(docs: DataFrame, text: str, spec, model, store_bytes: int = 192_000_000) -> DataFrame:
     """(``pair``, ``links``, ``best``) for every pair of ids linked anywhere; ``best``: no pair of its B id has more links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +232,7 @@ def frequent(totals: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def align_tokenizers(docs: DataFrame, a_path: str, b_path: str, key: str = "doc_id", text: str = "text", most_sent: int = 1_000_000,
-                     store_bytes: int = 64_000_000) -> DataFrame:
+                     store_bytes: int = 192_000_000) -> DataFrame:
     """Per row: key, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``n_best``, ``count_sum`` and ``groups_sha256``.
 
     ``a_path`` is a byte-level tokenizer file, given a space and the text; ``b_path`` a piece model, which puts the space
