@@ -30,11 +30,6 @@ def exact_percentile(col, p: float | Sequence[float]) -> Column:
     return F.percentile(_c(col), F.lit(float(p)))
 
 
-def exact_median(col) -> Column:
-    """Median with the midpoint of the two middle values for an even count."""
-    return exact_percentile(col, 0.5)
-
-
 def group_quantiles(df: DataFrame, keys: Sequence[str], value, probs: Sequence[float],
                     names: Sequence[str]) -> DataFrame:
     """Exact linear quantiles per group in bounded memory per task (see ``operators.quantiles``)."""
@@ -84,10 +79,6 @@ def pearson(a, b) -> Column:
     return F.when(sd > 0, F.try_divide(F.covar_samp(aa, bb), sd))
 
 
-def population_std(col) -> Column:
-    return F.stddev_pop(_c(col))
-
-
 def attach_group_stat(facts: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a per-group statistics table back onto the facts.
 

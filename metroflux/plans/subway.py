@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.time import epoch_to_local
 from metroflux.operators import impute, joins
+from metroflux.operators.ranks import cut_by_rank, random_order
 from metroflux.session import output_path
 from metroflux.sources import ingest
 from metroflux.sources.sinks import materialize, write_parquet
@@ -106,32 +107,13 @@ FROM subway_stops WHERE arrival_time IS NOT NULL OR departure_time IS NOT NULL
 def sample_by_stratum(df: DataFrame, stratum: str, target: int, seed: int = 42) -> DataFrame:
     """A seeded sample of about ``target`` rows spread over strata in proportion to their size.
 
-    With f = target / rows, each stratum keeps min(size, round-half-even(f x size)) rows: those with
-    the smallest seeded hash of the row inside the stratum. The same seed gives the same sample.
-    The cut is an exact order statistic of the hash per stratum found in bounded memory, so a large
-    stratum is never sorted inside one task.
+    With f = target / rows, each stratum keeps min(size, round-half-even(f x size)) rows: the first of a
+    random order of the stratum (see ``operators.ranks``). The same seed gives the same sample.
     """
-    from metroflux.operators.quantiles import exact_quantiles
-    total = df.select(F.count(F.lit(1))).first()[0]  # one number: the sampling fraction needs it
-    if total == 0:
-        return df
-    f = min(1.0, target / total)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).cast("double")
-    hashed = df.withColumn("__h", h)
-    def keep(n):
-        return F.least(n, F.bround(F.lit(float(target)) * n / F.lit(float(total)), 0))
-    cuts = exact_quantiles(hashed, [stratum], "__h", [f], ["__cut"], ranks=[lambda n: keep(n) - 1])
-    sizes = hashed.groupBy(stratum).agg(keep(F.count(F.lit(1))).alias("__k"))
-    marked = hashed.join(cuts, stratum, "inner").filter(F.col("__cut").isNotNull())
-    below = marked.filter(F.col("__h") < F.col("__cut"))
-    # Rows sharing the cut hash are identical copies: take as many as the stratum still needs,
-    # generated from one counted row rather than ranked one by one.
-    have = below.groupBy(stratum).agg(F.count(F.lit(1)).alias("__have"))
-    ties = marked.filter(F.col("__h") == F.col("__cut")).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
-    ties = ties.join(sizes, stratum).join(have, stratum, "left")
-    ties = ties.withColumn("__m", F.least(F.col("__c"), F.col("__k") - F.coalesce(F.col("__have"), F.lit(0))))
-    extra = ties.filter(F.col("__m") > 0).select(*df.columns, F.explode(F.array_repeat(F.lit(1), F.col("__m").cast("int"))))
-    return below.select(*df.columns).unionByName(extra.select(*df.columns))
+    rows = random_order(df, seed)
+    total = max(1, rows.count())
+    keep = [lambda n: F.least(n, F.bround(F.lit(float(target)) * n / F.lit(float(total)), 0))]
+    return cut_by_rank(rows, [stratum], keep, "__past", seed).filter("__past = 0").drop("__past")
 
 
 def sample_subway_trips_by_date(spark: SparkSession, tables_dir: str, n: int = 625_000, seed: int = 42,

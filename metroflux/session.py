@@ -60,15 +60,6 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a folder, and return it."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return spark.sparkContext.getCheckpointDir()
-
-
 def output_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one written table."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"

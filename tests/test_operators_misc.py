@@ -109,3 +109,19 @@ def test_stratified_split_exact_with_copies(spark):
         assert got.get((b, "train"), 0) == k0
         assert got.get((b, "validation"), 0) == k1 - k0
         assert got.get((b, "test"), 0) == n - k1
+
+
+def test_cuts_within_one_group_of_copies(spark):
+    from metroflux.operators.ml import stratified_split
+    df = spark.createDataFrame([(None, 7)] * 100 + [(1, i) for i in range(10)], "b int, v int").repartition(5)
+    out = stratified_split(df, "b", {"train": 0.6, "validation": 0.2, "test": 0.2}, seed=5)
+    got = {(r["b"], r["split"]): r["count"] for r in out.groupBy("b", "split").count().collect()}
+    assert got == {(None, "train"): 60, (None, "validation"): 20, (None, "test"): 20, (1, "train"): 6, (1, "validation"): 2, (1, "test"): 2}
+    assert stratified_split(df.limit(0), "b", {"train": 0.6, "test": 0.4}).collect() == []
+
+
+def test_same_seed_gives_same_rows_in_any_partitions(spark):
+    from metroflux.plans.models import sample_rows
+    df = spark.createDataFrame([(i % 30, "x") for i in range(300)], "k int, s string")
+    one, other = (sorted(map(tuple, sample_rows(df.repartition(n), 111, seed=9).collect())) for n in (2, 7))
+    assert one == other and len(one) == 111

@@ -46,3 +46,10 @@ def test_global_quantiles(spark):
     df = spark.createDataFrame([(float(x),) for x in vals], "v double")
     got = exact_quantiles(df, [], "v", PROBS, accuracy=100).first()
     assert np.allclose([got[f"q{i}"] for i in range(len(PROBS))], np.quantile(vals, PROBS), rtol=0, atol=1e-12)
+
+
+def test_null_keys_form_groups(spark):
+    df = spark.createDataFrame([(None, "a", 1.0), (None, "a", 2.0), (None, None, 5.0), (1, None, 7.0), (1, None, None)], "g int, h string, v double")
+    got = {(r["g"], r["h"]): r["m"] for r in exact_quantiles(df, ["g", "h"], "v", [0.5], ["m"]).collect()}
+    assert got == {(None, "a"): 1.5, (None, None): 5.0, (1, None): 7.0}
+    assert exact_quantiles(df.limit(0), [], "v", [0.5], ["m"]).collect() == [(None,)]
