@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,33 @@ def test_geodetic_parse(spark, sf001):
         else:
             lon, lat = map(float, s["Georeference"][len("POINT ("):-1].split())
             assert r["latitude"] == lat and r["longitude"] == lon and r["altitude"] == 0.0
+
+
+def test_point_in_polygon_on_a_grid_brute_force(spark):
+    rng = random.Random(4)
+
+    def star(cx, cy, size, n):
+        ring = [(cx + size * rng.uniform(0.3, 1) * math.cos(2 * math.pi * k / n), cy + size * rng.uniform(0.3, 1) * math.sin(2 * math.pi * k / n)) for k in range(n)]
+        return [*ring, ring[0]]
+
+    world = [(-180.0, -80.0), (180.0, -80.0), (180.0, 80.0), (-180.0, 80.0), (-180.0, -80.0)]
+    hole = [(-20.0, -20.0), (-20.0, 20.0), (20.0, 20.0), (20.0, -20.0), (-20.0, -20.0)]
+    shapes = {"z-world": [world, hole], **{f"a{i}": [star(rng.uniform(-15, 15), rng.uniform(-15, 15), 9, 12)] for i in range(8)}, "none": None, "empty": []}
+    rows = [(name, g and [[{"x": x, "y": y} for x, y in ring] for ring in g]) for name, g in shapes.items()]
+    polygons = spark.createDataFrame(rows, "name string, g array<array<struct<x double, y double>>>")
+    points = [(rng.uniform(-190, 190), rng.uniform(-90, 90)) for _ in range(400)] + [(rng.uniform(-25, 25), rng.uniform(-25, 25)) for _ in range(1500)]
+    points += [(20.0, 5.0), (-20.0, -20.0), (0.0, 80.0), (179.95, 79.95), (20.05, 0.0), (None, 1.0)]
+
+    def contains(geometry, x, y):
+        return sum((y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+                   for ring in geometry or [] for (x1, y1), (x2, y2) in zip(ring, ring[1:], strict=False)) % 2 == 1
+
+    df = spark.createDataFrame(points, "x double, y double")
+    for cell in (0.1, 3.0):
+        for r in geo.join_point_in_polygon(df, "x", "y", polygons, "g", {"name": "name"}, cell=cell).collect():
+            on_edge = r["x"] is None or (r["x"], r["y"]) in points[-6:-3]
+            expected = None if on_edge else min((n for n, g in shapes.items() if contains(g, r["x"], r["y"])), default=None)
+            assert r["name"] == expected, (r, cell)
+    # The world's outline and hole need few rows, although it covers millions of cells.
+    ids = polygons.filter("name = 'z-world'").select(F.lit(1).alias("id"), F.col("g").alias("shape"))
+    assert geo.polygon_cells(ids, 0.1).count() < 150_000
