@@ -3,6 +3,8 @@ route and vehicle codes, and incremental daily ingest."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,10 +150,22 @@ def ingest_subway_days(spark: SparkSession, tables_dir: str, store_dir: str | No
     """Append daily subway trips and stops for service dates not yet stored; returns the stored stop rows.
 
     Pointing ``store_dir`` at an existing store continues it: dates already stored are skipped, so a
-    rerun, or a run after a stop between batches, neither duplicates nor loses rows.
+    rerun, or a run after a stop at any moment, neither duplicates nor loses rows.
     """
     store = store_dir or output_path(spark, "subway_store")
     trips = read_table(spark, tables_dir, "subway_trips").select(*TRIP_COLUMNS)
     stops = read_table(spark, tables_dir, "subway_stops").select(*STOP_COLUMNS)
-    ingest.ingest_trip_and_stop_days(spark, trips, stops, f"{store}/trips", f"{store}/stops")
-    return ingest.read_partitioned(spark, f"{store}/stops", STOP_COLUMNS)
+    ingest.store_days(spark, store, {"trips": trips, "stops": stops}, complete_by="stops")
+    return ingest.read_days(spark, store, "stops", stops.schema)
+
+
+def replace_stop_days(spark: SparkSession, deliveries: Iterable[tuple[int, DataFrame]], store_dir: str) -> DataFrame:
+    """Take in deliveries of whole days of stop events, (version, rows) each; returns the stored rows.
+
+    A day is replaced by a higher version of it and otherwise left as it is, whatever the order of deliveries.
+    """
+    schema = None
+    for version, stops in deliveries:
+        schema = stops.select(*STOP_COLUMNS).schema
+        ingest.store_days(spark, store_dir, {"stops": stops.select(*STOP_COLUMNS)}, version)
+    return ingest.read_days(spark, store_dir, "stops", schema)

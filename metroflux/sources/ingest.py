@@ -1,25 +1,28 @@
-"""Incremental, restart-safe loading of daily batches into date-partitioned Parquet tables.
+"""Loading of daily batches, each date wholly or not at all.
 
-A date that is already stored is never loaded again. Each append is one Spark job whose output is
-committed at the end of the job, so a failed run leaves no partial date behind and a rerun simply
-continues with the dates that are still missing.
+A load writes the rows of its dates to a folder of its own and then adds one small file to the store's log:
+which dates it holds, and in which version. Readers take each date from the load that the log names last for its
+highest version, so rows of a load that stopped on the way never show, and running it again is safe.
+
+    <store>/<table>/load=<load>/date=<date>/...     rows
+    <store>/log/...                                 (date, version, load, complete)
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
+from metroflux.sources.sinks import materialize
 
-def stored_dates(spark: SparkSession, path: str, date_col: str = "date") -> DataFrame | None:
-    """Distinct dates of a date-partitioned table, or None when the table does not exist yet."""
-    try:
-        return spark.read.parquet(path).select(F.col(date_col).cast("string").alias(date_col)).distinct()
-    except AnalysisException:
-        return None
+LOG_SCHEMA = "date string, version int, load string, complete boolean"
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str], date_col: str = "date") -> DataFrame:
@@ -28,28 +31,49 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str], dat
     return df.select(*[F.col(c).cast("string").alias(c) if c == date_col else F.col(c) for c in columns])
 
 
-def append_new_dates(spark: SparkSession, batch: DataFrame, path: str, skip_dates: Sequence[DataFrame] = (),
-                     date_col: str = "date") -> None:
-    """Append the rows of ``batch`` whose date is in none of ``skip_dates``, partitioned by date."""
-    new = batch
-    for dates in skip_dates:
-        if dates is not None:
-            # One row per stored date: adaptive execution broadcasts it when small.
-            new = new.join(dates, date_col, "left_anti")
-    # Rebalance by date: rows of a date meet in few files, and adaptive execution splits a very
-    # large date over several tasks instead of one.
-    new.select(*batch.columns).hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
+def stored_days(spark: SparkSession, store: str) -> DataFrame:
+    """(``date``, ``version``, ``load``, ``complete``): the load that counts for every stored date."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{store}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return log.groupBy("date").agg(F.max(F.struct("version", "load", "complete")).alias("newest")).select("date", "newest.*")
 
 
-def ingest_trip_and_stop_days(spark: SparkSession, trips: DataFrame, stops: DataFrame, trips_path: str,
-                              stops_path: str, date_col: str = "date") -> None:
-    """Load daily trip and stop batches, skipping every date already present in the stored stop table.
+def store_days(spark: SparkSession, store: str, tables: dict[str, DataFrame], version: int = 1, complete_by: str | None = None) -> None:
+    """Store the dates of ``tables`` that the store lacks or has in a lower version; the tables share their dates.
 
-    Trips are written first and stops second; the stop table marks a date as done. After a stop
-    between the two writes, a rerun skips the trips already written for that date (their date is
-    in the trip table) and loads its stops.
+    Each table has a text column ``date``; NULL is a date like any other. With ``complete_by``, a date counts as
+    stored only once that table has rows of it; until then a later load of the date replaces it.
     """
-    done = stored_dates(spark, stops_path, date_col)
-    trips_done = stored_dates(spark, trips_path, date_col)
-    append_new_dates(spark, trips, trips_path, [done, trips_done], date_col)
-    append_new_dates(spark, stops, stops_path, [done], date_col)
+    dates = [t.groupBy("date").agg(F.lit(complete_by in (None, name)).alias("complete")) for name, t in tables.items()]
+    found = reduce(DataFrame.union, dates).groupBy("date").agg(F.max("complete").alias("complete"))
+    stored = stored_days(spark, store).select(F.col("date").alias("stored"), "version", F.col("complete").alias("closed"))
+    wanted = F.col("version").isNull() | (F.col("version") < version) | ((F.col("version") == version) & ~F.col("closed"))
+    found = found.join(stored, found["date"].eqNullSafe(stored["stored"]), "left").filter(wanted)
+    days = materialize(spark, found.select("date", F.lit(version).alias("version"), "complete"), "days_to_store")
+    if days.isEmpty():
+        return
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, table in tables.items():
+        rows = table.join(days.select(F.col("date").alias("wanted")), table["date"].eqNullSafe(F.col("wanted")), "left_semi")
+        # Rebalanced by date: rows of a date meet in few files, and adaptive execution spreads a very large date over tasks.
+        rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{store}/{name}/load={load}")
+    log_days(days.select("date", "version", F.lit(load).alias("load"), "complete"), store)
+
+
+def log_days(days: DataFrame, store: str) -> None:
+    """Make a load's dates count. One file holds a row per date, so they appear together or not at all."""
+    days.coalesce(1).write.mode("append").parquet(f"{store}/log")
+
+
+def read_days(spark: SparkSession, store: str, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of a stored table, each date from the load that counts."""
+    days = stored_days(spark, store)
+    if days.isEmpty():
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(f"{store}/{table}")
+    days = days.select(F.col("date").alias("day"), F.col("load").alias("counts"))
+    return rows.join(days, (rows["load"] == days["counts"]) & rows["date"].eqNullSafe(days["day"]), "left_semi").select(*schema.names)

@@ -29,33 +29,75 @@ def _multiset(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_ingest_is_idempotent_and_restartable(spark, sf001):
+def test_ingest_is_idempotent_and_restartable(spark, sf001, monkeypatch):
     store = tempfile.mkdtemp(prefix="ingest-")
     trips = spark.read.parquet(f"{sf001}/subway_trips.parquet").select(*subway.TRIP_COLUMNS)
     stops = spark.read.parquet(f"{sf001}/subway_stops.parquet").select(*subway.STOP_COLUMNS)
     dates = sorted(r[0] for r in stops.select("date").distinct().collect())
-    first, rest = dates[: len(dates) // 2], dates[len(dates) // 2:]
-    # A run that stopped after writing the trips of the later dates but before their stops.
-    ingest.ingest_trip_and_stop_days(spark, trips.filter(F.col("date").isin(first)), stops.filter(F.col("date").isin(first)),
-                                     f"{store}/trips", f"{store}/stops")
-    ingest.append_new_dates(spark, trips.filter(F.col("date").isin(rest)), f"{store}/trips")
+    first = F.col("date").isin(dates[: len(dates) // 2])
+    ingest.store_days(spark, store, {"trips": trips.filter(first), "stops": stops.filter(first)}, complete_by="stops")
+
+    # A run that is stopped after it wrote all rows, before its dates count.
+    def stopped(days, store):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "log_days", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            subway.ingest_subway_days(spark, sf001, store_dir=store)
+    assert _multiset(ingest.read_days(spark, store, "stops", stops.schema)) == _multiset(stops.filter(first))
     out = subway.ingest_subway_days(spark, sf001, store_dir=store)
     again = subway.ingest_subway_days(spark, sf001, store_dir=store)
     assert _multiset(out) == _multiset(stops) == _multiset(again)
-    stored_trips = ingest.read_partitioned(spark, f"{store}/trips", subway.TRIP_COLUMNS)
-    assert _multiset(stored_trips) == _multiset(trips)
-    assert all(name.startswith("date=") for name in os.listdir(f"{store}/stops") if not name.startswith(("_", ".")))
-
-
-def test_ingest_skips_stored_dates_even_if_changed(spark, sf001):
-    store = tempfile.mkdtemp(prefix="ingest-")
-    stops = spark.read.parquet(f"{sf001}/subway_stops.parquet").select(*subway.STOP_COLUMNS)
-    one = stops.select(F.min("date")).first()[0]
-    ingest.append_new_dates(spark, stops.filter(F.col("date") == one).limit(3), f"{store}/stops")
-    ingest.append_new_dates(spark, stops, f"{store}/stops", [ingest.stored_dates(spark, f"{store}/stops")])
-    stored = ingest.read_partitioned(spark, f"{store}/stops", subway.STOP_COLUMNS)
-    assert stored.filter(F.col("date") == one).count() == 3
-    assert stored.filter(F.col("date") != one).count() == stops.filter(F.col("date") != one).count()
+    assert _multiset(ingest.read_days(spark, store, "trips", trips.schema)) == _multiset(trips)
+    assert all(name.startswith("date=") for load in os.listdir(f"{store}/stops") for name in os.listdir(f"{store}/stops/{load}")
+               if not name.startswith(("_", ".")))
+
+
+def test_stored_dates_stay_until_a_higher_version(spark):
+    store, schema = tempfile.mkdtemp(prefix="ingest-"), "v int, date string"
+
+    def rows(*found):
+        return spark.createDataFrame(list(found), schema)
+
+    def stored(table="a"):
+        return sorted(map(tuple, ingest.read_days(spark, store, table, rows().schema).collect()), key=str)
+
+    assert stored() == []
+    ingest.store_days(spark, store, {"a": rows((1, "x"), (1, "x"), (2, None)), "b": rows((5, "x"), (6, "z"))}, complete_by="a")
+    ingest.store_days(spark, store, {"a": rows((3, "x"), (4, None), (5, "y")), "b": rows((7, "x"), (8, "z"))}, complete_by="a")
+    # Dates with rows in the first table stay as they are, NULL too; "z" had none there and is loaded anew.
+    assert stored() == [(1, "x"), (1, "x"), (2, None), (5, "y")] and stored("b") == [(5, "x"), (8, "z")]
+    ingest.store_days(spark, store, {"a": rows((9, "x"))}, version=3)
+    ingest.store_days(spark, store, {"a": rows((0, "x"), (0, "y"))}, version=2)
+    assert stored() == [(0, "y"), (2, None), (9, "x")]
+
+
+def test_archives_are_read_in_blocks_or_rejected_whole(spark):
+    import io
+    import tarfile
+
+    from metroflux.sources import archives
+    folder = tempfile.mkdtemp(prefix="archives-")
+
+    def archive(date, members, cut=None):
+        raw = io.BytesIO()
+        with tarfile.open(fileobj=raw, mode="w:xz") as tar:
+            for name, text in members.items():
+                info = tarfile.TarInfo(name)
+                info.size = len(text.encode())
+                tar.addfile(info, io.BytesIO(text.encode()))
+        with open(f"{folder}/subway_{date}_csv.tar.xz", "wb") as f:
+            f.write(raw.getvalue()[:cut])
+
+    lines = [f"t{i},Straße {i * i}" for i in range(900)]
+    archive("d1", {"d1/trips.csv": "id,name\r\n" + "\r\n".join(lines), "d1/other.txt": "x"})
+    archive("d2", {"d2/trips.csv": "id,name\n" + "\n".join(lines)}, cut=-200)  # A file cut short, made up for this test.
+    archive("d3", {"d3/readme": "nothing of use"})
+    members = archives.read_archive_members(spark, folder, block_bytes=101)
+    assert members.filter("kind = 'trips'").count() > 50
+    rows = archives.parse_member_rows(members, "trips", spark.createDataFrame([], "id string, name string, date string").schema)
+    assert sorted(map(tuple, rows.collect())) == sorted((*line.split(","), "d1") for line in lines)
+    assert {r["date"] for r in archives.rejected_archives(members).collect()} == {"d2", "d3"}
 
 
 def test_stratified_sample_sizes(spark, sf001):
