@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metroflux.functions.geohash import geohash_encode
 from metroflux.functions.text import money_text
 from metroflux.functions.time import epoch_with_offset, floor_to_grain, ntz_literal
-from metroflux.operators import charts, dashboard, joins, series
+from metroflux.operators import charts, dashboard, joins, pivots, series
 from metroflux.operators.stats import group_quantiles
 from metroflux.sources.tables import read_table
 
@@ -424,6 +424,39 @@ UNION ALL SELECT 'Total', 'Total', sum(v) FROM c
 """
 
 
+SERVICE_AGGREGATES = ("count", "count_unique", "sum", "average", "median", "minimum", "maximum", "variance", "deviation",
+                      "sum_of_total", "sum_of_row", "sum_of_column")
+
+
+def bus_service_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buses run by borough, trip type and period under every common aggregate, with subtotals at each level."""
+    metrics = read_table(spark, tables_dir, "bus_metrics")
+    return pivots.pivot_levels(metrics, ["borough", "trip_type"], ["period"], "actual_number_of_buses", SERVICE_AGGREGATES)
+
+
+def _service_pivot_sql() -> str:
+    """One block per aggregate: cells, row totals over them, then totals of both down the rows."""
+    plain = {"count": "count(v)", "count_unique": "count(DISTINCT v)", "sum": "sum(v)", "average": "avg(v)", "median": "median(v)", "minimum": "min(v)",
+             "maximum": "max(v)", "variance": "coalesce(var_samp(v), 0)", "deviation": "coalesce(stddev_samp(v), 0)"}
+    shares = {"sum_of_total": "", "sum_of_row": "PARTITION BY borough, trip_type", "sum_of_column": "PARTITION BY period"}
+    blocks = []
+    for name in SERVICE_AGGREGATES:
+        how = plain.get(name, "sum(v)")
+        share = f"v / nullif(sum(v) OVER ({shares[name]}), 0)" if name in shares else "v"
+        blocks.append(f"""
+SELECT * FROM (WITH c AS (SELECT borough, trip_type, period, {how}::DOUBLE AS v FROM
+                            (SELECT *, actual_number_of_buses AS v FROM bus_metrics WHERE actual_number_of_buses IS NOT NULL) GROUP BY ALL),
+  f AS (SELECT 2 AS row_level, 1 AS col_level, borough, trip_type, period, {share} AS v FROM c),
+  a AS (SELECT * FROM f UNION ALL SELECT 2, 0, borough, trip_type, NULL, {how} FROM f GROUP BY borough, trip_type)
+  SELECT '{name}' AS aggregate, * FROM a
+  UNION ALL SELECT '{name}', 1, col_level, borough, NULL, period, {how} FROM a GROUP BY col_level, borough, period
+  UNION ALL SELECT '{name}', 0, col_level, NULL, NULL, period, {how} FROM a GROUP BY col_level, period)""")
+    return "SELECT aggregate, row_level, col_level, borough, trip_type, period, v::DOUBLE AS value FROM (" + " UNION ALL ".join(blocks) + ")"
+
+
+BUS_SERVICE_PIVOT_SQL = _service_pivot_sql()
+
+
 def rolling_window(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
     """Seven-row rolling sum and mean of daily ride-hail trips per licence."""
     s = _series(spark, tables_dir)

@@ -26,6 +26,7 @@ CASES = [
     (d.threshold_alert, d.THRESHOLD_ALERT_SQL),
     (d.aggregate_stats, d.AGGREGATE_STATS_SQL),
     (d.pivot_with_totals, d.PIVOT_WITH_TOTALS_SQL),
+    (d.bus_service_pivot, d.BUS_SERVICE_PIVOT_SQL),
     (d.rolling_window, d.ROLLING_WINDOW_SQL),
     (d.cumulative_totals, d.CUMULATIVE_TOTALS_SQL),
     (d.period_diff, d.PERIOD_DIFF_SQL),
