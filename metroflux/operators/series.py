@@ -16,40 +16,86 @@ from metroflux.operators.stats import attach_group_stat, exact_percentile, group
 from metroflux.sources.sinks import materialize
 
 
+def _over_deviation(frame, value: Column, *columns: Column) -> Column:
+    """``value`` where every column varies in the frame, else NULL."""
+    varies = [F.min(c).over(frame) < F.max(c).over(frame) for c in columns]
+    return F.when(varies[0] & varies[-1], value)
+
+
 def _sample_skewness(c: Column, frame) -> Column:
     n = F.count(c).over(frame)
-    return F.when(n > 2, F.skewness(c).over(frame) * F.sqrt(n * (n - 1)) / (n - 2))
+    return _over_deviation(frame, F.when(n > 2, F.skewness(c).over(frame) * F.sqrt(n * (n - 1)) / (n - 2)), c)
 
 
 def _sample_kurtosis(c: Column, frame) -> Column:
     n = F.count(c).over(frame)
-    return F.when(n > 3, ((n + 1) * F.kurtosis(c).over(frame) + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    return _over_deviation(frame, F.when(n > 3, ((n + 1) * F.kurtosis(c).over(frame) + 6) * (n - 1) / ((n - 2) * (n - 3))), c)
+
 
+def _correlation(a: Column, b: Column, frame) -> Column:
+    # Spark's own function stops the job where a column does not vary.
+    a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    value = F.try_divide(F.covar_samp(a, b).over(frame), F.stddev_samp(a).over(frame) * F.stddev_samp(b).over(frame))
+    return _over_deviation(frame, value, a, b)
 
+
+#: Statistics of a column in a frame. ``quantile`` also takes a share (linear), ``corr`` and ``cov`` another column.
+#: Skewness, kurtosis and covariance are estimates for a sample.
 ROLLING_FUNCTIONS = {
-    "sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max, "count": F.count,
-    "std": F.stddev_samp, "var": F.var_samp, "median": lambda c: F.percentile(c, F.lit(0.5)),
+    "sum": lambda c, f: F.sum(c).over(f), "mean": lambda c, f: F.avg(c).over(f), "min": lambda c, f: F.min(c).over(f),
+    "max": lambda c, f: F.max(c).over(f), "count": lambda c, f: F.count(c).over(f), "std": lambda c, f: F.stddev_samp(c).over(f),
+    "var": lambda c, f: F.var_samp(c).over(f), "median": lambda c, f: F.percentile(c, F.lit(0.5)).over(f),
+    "skew": _sample_skewness, "kurt": _sample_kurtosis,
+    "quantile": lambda c, f, share: F.percentile(c, F.lit(float(share))).over(f),
+    "corr": lambda c, f, other: _correlation(c, F.col(other), f),
+    "cov": lambda c, f, other: F.covar_samp(c, F.col(other)).over(f),
 }
-#: Estimates for a sample, which correct the population formula for the number of values.
-ROLLING_SHAPES = {"skew": _sample_skewness, "kurt": _sample_kurtosis}
 
 
 def _window(partition_by: Sequence[str], order_by: Sequence[str]):
     return Window.partitionBy(*partition_by).orderBy(*order_by)
 
 
-def rolling(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], column: str, window: int,
-            how: str = "sum", min_periods: int | None = None, out: str | None = None) -> DataFrame:
-    """Rolling statistic over the current row and the ``window - 1`` rows before it.
+def row_positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], out: str) -> DataFrame:
+    """Add the 0-based position of every row in its series, without gathering a series in one task.
 
-    NULL until at least ``min_periods`` (default: the window) non-NULL values are in the frame.
+    Rows are dealt to ranges of series and order, numbered inside each range and moved on by the rows that the
+    series has in earlier ranges. The result is a stored table.
     """
-    min_periods = window if min_periods is None else min_periods
-    frame = _window(partition_by, order_by).rowsBetween(-(window - 1), 0)
-    c = F.col(column)
-    value = ROLLING_SHAPES[how](c, frame) if how in ROLLING_SHAPES else ROLLING_FUNCTIONS[how](c).over(frame)
-    enough = F.count(F.col(column)).over(frame) >= F.lit(min_periods)
-    return df.withColumn(out or f"{column}_{how}", F.when(enough, value.cast("double")))
+    ranged = df.repartitionByRange(*partition_by, *order_by).withColumn("__range", F.spark_partition_id())
+    local = F.row_number().over(_window(["__range", *partition_by], order_by)) - 1
+    stored = materialize(df.sparkSession, ranged.withColumns({out: local.cast("long"), "__series": F.struct(F.lit(0), *partition_by)}), "series_rows")
+    earlier = Window.partitionBy("__series").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored.groupBy("__series", "__range").count().select("__series", "__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    moved = stored.join(materialize(df.sparkSession, sizes, "series_ranges"), ["__series", "__range"])
+    return moved.withColumn(out, F.col(out) + F.col("__before")).select(*df.columns, out)
+
+
+def rolling_frame(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], before: int, after: int,
+                  statistics: Mapping[str, tuple], min_periods: int | None = None, block_rows: int = 1_000_000) -> DataFrame:
+    """Statistics ``{out: (function, column[, option])}`` over each row, the ``before`` rows ahead of it and the ``after`` behind.
+
+    NULL until at least ``min_periods`` (default: the whole frame) non-NULL values of the column are in the frame.
+    A series is cut into blocks that also carry the rows their neighbours' frames reach into, so a long one
+    is spread over many tasks.
+    """
+    least = before + 1 + after if min_periods is None else min_periods
+    size, at = max(block_rows, before + after + 1), F.col("__at")
+    rows = row_positions(df, partition_by, order_by, "__at")
+    reached = F.sequence(F.floor(F.greatest(at - after, F.lit(0)) / size), F.floor((at + before) / size))
+    rows = rows.withColumn("__block", F.explode(reached))
+    frame = _window([*partition_by, "__block"], ["__at"]).rowsBetween(-before, after)
+    found = {}
+    for out, (how, column, *option) in statistics.items():
+        c = F.col(column)
+        found[out] = F.when(F.count(c).over(frame) >= least, ROLLING_FUNCTIONS[how](c, frame, *option).cast("double"))
+    return rows.withColumns(found).filter(F.floor(at / size) == F.col("__block")).drop("__at", "__block")
+
+
+def rolling(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], column: str, window: int,
+            how: str = "sum", min_periods: int | None = None, out: str | None = None) -> DataFrame:
+    """One rolling statistic over the current row and the ``window - 1`` rows before it (see ``rolling_frame``)."""
+    return rolling_frame(df, partition_by, order_by, window - 1, 0, {out or f"{column}_{how}": (how, column)}, min_periods)
 
 
 def cumulative(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], column: str,

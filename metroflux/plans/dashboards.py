@@ -460,8 +460,7 @@ BUS_SERVICE_PIVOT_SQL = _service_pivot_sql()
 def rolling_window(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
     """Seven-row rolling sum and mean of daily ride-hail trips per licence."""
     s = _series(spark, tables_dir)
-    s = series.rolling(s, ["hvfhs_license_num"], ["day"], "trips", window, "sum", out="roll_sum")
-    s = series.rolling(s, ["hvfhs_license_num"], ["day"], "trips", window, "mean", out="roll_mean")
+    s = series.rolling_frame(s, ["hvfhs_license_num"], ["day"], window - 1, 0, {"roll_sum": ("sum", "trips"), "roll_mean": ("mean", "trips")})
     return s.select("hvfhs_license_num", "day", "trips", "roll_sum", "roll_mean")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import station_id
 from metroflux.functions.time import seconds_between
-from metroflux.operators.joins import bounded_broadcast
+from metroflux.operators import series
+from metroflux.operators.joins import bounded_broadcast, join_dimension
 from metroflux.session import output_path
 from metroflux.sources.sinks import write_parquet
 from metroflux.sources.tables import read_table
@@ -207,3 +208,40 @@ def _link_sql(table: str, column: str, parent: str, parent_column: str) -> str:
 
 
 WAREHOUSE_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(_link_sql(*link) for link in TABLE_LINKS)
+
+
+def demand_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How yellow-taxi and ride-hail demand move together over time in each pickup borough.
+
+    Per borough and day from 2024 on: trips of both, smoothed levels over a centred week of rows, and the
+    correlation, covariance and shape of the distribution over the last 28 rows.
+    """
+    zones = read_table(spark, tables_dir, "taxi_zones").filter(F.col("Borough").isNotNull())
+
+    def trips(table: str, time: str, yellow: int) -> DataFrame:
+        days = read_table(spark, tables_dir, table).select("PULocationID", F.to_date(time).alias("day")).filter("day >= DATE '2024-01-01'")
+        located = join_dimension(days, zones, "PULocationID", "LocationID", {"Borough": "borough"}, how="inner")
+        return located.groupBy("borough", "day").agg(F.count(F.lit(1)).alias("n")).select("borough", "day", (F.col("n") * yellow).alias("y"), (F.col("n") * (1 - yellow)).alias("h"))
+
+    days = trips("yellow_trips", "tpep_pickup_datetime", 1).union(trips("hail_trips", "pickup_datetime", 0))
+    days = days.groupBy("borough", "day").agg(F.sum("y").alias("yellow"), F.sum("h").alias("hail"))
+    smooth = series.rolling_frame(days, ["borough"], ["day"], 3, 3, {"yellow_median": ("median", "yellow"), "hail_p90": ("quantile", "hail", 0.9)})
+    shape = {"corr": ("corr", "yellow", "hail"), "cov": ("cov", "yellow", "hail"), "hail_skew": ("skew", "hail"), "hail_kurt": ("kurt", "hail")}
+    # Rounded, so that a symmetric month has a skewness of 0 and not of what rounding leaves.
+    return series.rolling_frame(smooth, ["borough"], ["day"], 27, 0, shape).withColumns({c: F.round(c, 12) for c in shape})
+
+
+DEMAND_COMOVEMENT_SQL = """
+WITH t AS (SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE) AS day, 1 AS y, 0 AS h FROM yellow_trips
+           UNION ALL SELECT PULocationID, CAST(pickup_datetime AS DATE), 0, 1 FROM hail_trips),
+d AS (SELECT Borough AS borough, day, sum(y)::BIGINT AS yellow, sum(h)::BIGINT AS hail FROM t JOIN taxi_zones ON PULocationID = LocationID
+      WHERE Borough IS NOT NULL AND day >= DATE '2024-01-01' GROUP BY ALL)
+SELECT borough, day, yellow, hail, CASE WHEN count(*) OVER near = 7 THEN median(yellow) OVER near END AS yellow_median,
+  CASE WHEN count(*) OVER near = 7 THEN quantile_cont(hail, 0.9) OVER near END AS hail_p90,
+  CASE WHEN count(*) OVER past = 28 AND stddev_pop(yellow) OVER past > 0 AND stddev_pop(hail) OVER past > 0 THEN round(corr(yellow, hail) OVER past, 12) END AS corr,
+  CASE WHEN count(*) OVER past = 28 THEN round(covar_samp(yellow, hail) OVER past, 12) END AS cov,
+  CASE WHEN count(*) OVER past = 28 AND stddev_pop(hail) OVER past > 0 THEN round(skewness(hail) OVER past, 12) END AS hail_skew,
+  CASE WHEN count(*) OVER past = 28 AND stddev_pop(hail) OVER past > 0 THEN round(kurtosis(hail) OVER past, 12) END AS hail_kurt
+FROM d WINDOW near AS (PARTITION BY borough ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING),
+              past AS (PARTITION BY borough ORDER BY day ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
+"""

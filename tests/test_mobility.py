@@ -9,6 +9,7 @@ CASES = [
     (mobility.bus_service_year_over_year, mobility.BUS_SERVICE_YEAR_OVER_YEAR_SQL),
     (mobility.pickup_wait_levels, mobility.PICKUP_WAIT_LEVELS_SQL),
     (mobility.warehouse_integrity_report, mobility.WAREHOUSE_INTEGRITY_REPORT_SQL),
+    (mobility.demand_comovement, mobility.DEMAND_COMOVEMENT_SQL),
 ]
 
 

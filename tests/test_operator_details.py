@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from metroflux.operators import joins, ml, series
@@ -22,6 +23,26 @@ def test_rolling_shape_matches_pandas(spark):
         np.testing.assert_allclose(out.astype(float), getattr(pd.Series(values).rolling(5), how)())
 
 
+@pytest.mark.parametrize("block_rows", [1, 1_000_000])
+def test_frames_across_blocks_match_pandas(spark, block_rows):
+    random = np.random.default_rng(1)
+    found = pd.DataFrame({"s": ["a"] * 150 + [None] * 40 + ["b"] * 5, "i": [*range(150), *range(40), *range(5)],
+                          "v": random.integers(0, 9, 195).astype(float), "w": random.normal(size=195)})
+    found.loc[60:70, "v"] = 3.0
+    df = spark.createDataFrame([tuple(r) for r in found.itertuples(index=False)], "s string, i int, v double, w double").repartition(7)
+    out = series.rolling_frame(df, ["s"], ["i"], 4, 3, {"q": ("quantile", "v", 0.3), "corr": ("corr", "v", "w"), "cov": ("cov", "v", "w"),
+                                                        "median": ("median", "w"), "sum": ("sum", "v")}, min_periods=5, block_rows=block_rows)
+    out = {(r["s"], r["i"]): r for r in out.collect()}
+    assert len(out) == 195
+    for key, g in found.groupby("s", dropna=False):
+        g = g.reset_index(drop=True)
+        for i in range(len(g)):
+            near, row = g.iloc[max(0, i - 4):i + 4], out[key if isinstance(key, str) else None, i]
+            expected = [None] * 5 if len(near) < 5 else [near.v.quantile(0.3), near.v.corr(near.w) if near.v.nunique() > 1 else None,
+                                                         near.v.cov(near.w), near.w.median(), near.v.sum()]
+            assert [row[c] for c in ("q", "corr", "cov", "median", "sum")] == [e if e is None else pytest.approx(e, abs=1e-9) for e in expected]
+
+
 def test_codes_and_ranks_do_not_depend_on_exchange_reuse(spark):
     values = spark.range(400_000).select((F.col("id") * 7).alias("v"))
     spark.conf.set("spark.sql.exchange.reuse", "false")
