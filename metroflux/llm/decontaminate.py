@@ -175,8 +175,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
 
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item stands."""
-    leaking = materialize(spark, find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking_documents")
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    # The text's hash tells documents without an id apart; within a struct, NULL ids are equal.
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    leaks = find_leaks(docs.select(row.alias("row"), "text"), benchmark, key="row")
+    leaking = materialize(spark, leaks.select("row").distinct(), "leaking_documents")
+    return docs.join(leaking, row == leaking["row"], "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,11 +28,13 @@ from metroflux.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address is its mailbox name, taken backwards from the ``@`` so that long words cost one pass, and its domain.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\s@0-9]*[@0-9]\S*")
+TOKEN = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*+")
 #: Numbers that share so many last digits are one value; what precedes them is an area or country code.
 VALUE_DIGITS = 7
 LONGEST_VALUE = 19
@@ -48,11 +50,26 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def mail_spans(text: str) -> Iterator[SPAN]:
+    end = 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > end and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < m.start():
+            end = m.end()
+            yield start, 0, end
+
+
+def is_address_part(digits: str) -> bool:
+    return len(value := digits.lstrip("0")) <= 3 and int(value or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[SPAN]:
     """(start, kind, end) of every pattern match that passes its check, in order."""
-    found = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = list(mail_spans(text))
     if "." in text:
-        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(map(is_address_part, m[0].split(".")))]
     found += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]

@@ -62,7 +62,7 @@ def _number(text: str | None) -> int | None:
 
 
 def parse_record(data: bytes) -> dict:
-    """Frame one decompressed record and verify its digest; raises ValueError where it is damaged."""
+    """Frame one decompressed record and verify its digest, if it has one; raises ValueError where it is damaged."""
     head, found, rest = data.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"WARC/"):
         raise ValueError("no WARC header")
@@ -70,18 +70,23 @@ def parse_record(data: bytes) -> dict:
     length = _number(fields.get("content-length"))
     if length is None or rest[length:] != b"\r\n\r\n":
         raise ValueError("the content length does not frame the record")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    revisit = fields["warc-type"] == "revisit"
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
+    # Only records of pages hold an HTTP head; in others, such as the archive's own description, all is payload.
+    http, _, payload = rest[:length].partition(b"\r\n\r\n") if kind in ("response", "revisit") else (b"", b"", rest[:length])
+    digest = base64.b32decode(digest.removeprefix("sha1:")).hex() if digest.startswith("sha1:") else None
+    revisit = kind == "revisit"
+    if not revisit and digest and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError("the payload does not match its digest")
-    return {"page_id": _number(fields["warc-record-id"]), "record_type": fields["warc-type"], "url": fields["warc-target-uri"],
+    return {"page_id": _number(fields.get("warc-record-id")), "record_type": kind, "url": fields.get("warc-target-uri"),
             "refers_to": _number(fields.get("warc-refers-to")), "payload_bytes": _number(_headers(http).get("content-length")),
             "payload_digest": digest, "payload": None if revisit else payload, "problem": None}
 
 
 def read_records(pieces: Iterable[bytes]) -> Iterator[dict]:
-    """Records of one archive, given its bytes in order. Holds one record at a time."""
+    """Records of one archive, given its bytes in order. Holds one record at a time.
+
+    A damaged record becomes a row with its ``problem``, and reading goes on with the next gzip member.
+    """
     member, content = None, bytearray()
     try:
         for piece in pieces:
@@ -94,11 +99,14 @@ def read_records(pieces: Iterable[bytes]) -> Iterator[dict]:
                 content += member.decompress(piece)
                 piece = member.unused_data
                 if member.eof:
-                    yield parse_record(bytes(content))
                     member = None
+                    try:
+                        yield parse_record(bytes(content))
+                    except ValueError as e:
+                        yield {"problem": str(e)}
         if member is not None:
             raise ValueError("the archive ends inside a record")
-    except (ValueError, KeyError, zlib.error) as e:
+    except (ValueError, zlib.error) as e:
         yield {"problem": str(e) or type(e).__name__}
 
 

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from metroflux.llm import decontaminate as leaks
 
 LETTERS = "abcdefghijklmnop qrstuvwxyz"
@@ -53,6 +55,8 @@ def test_finds_items_within_the_budget_and_nothing_else(spark):
         assert edits(item[r["item_id"]], piece) == r["edits"] <= 0.1 * len(item[r["item_id"]])
     kept = leaks.drop_leaking_documents(spark, df, bench)
     assert kept.columns == df.columns and {r["doc_id"] for r in kept.collect()} == {d for d, *_ in docs} - {d for d, _ in planted}
+    unnamed = df.withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r["text"] or "" for r in leaks.drop_leaking_documents(spark, unnamed, bench).collect()) == sorted(r["text"] or "" for r in kept.collect())
     assert leaks.find_leaks(df.limit(0), bench).count() == 0 and leaks.find_leaks(df, bench.limit(0)).count() == 0
 
 

@@ -1,8 +1,12 @@
 """Personal data: patterns against a plain scan, and labels that carry over. All values are made up for the tests."""
 
 import hashlib
+import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from metroflux.llm import pii
 
@@ -64,3 +68,26 @@ def test_labels_reach_neighbours_without_repeated_tokens(spark):
     assert [text[a:b] for a, _, b in field.added_spans(text, pii.pattern_spans(text))] == ["(972) 555-0910"]
     # Repeating a mistyped card doesn't make it one.
     assert field.added_spans("Rows 4539148803436468! 4539148803436468! 4539148803436468!", []) == []
+
+
+#: The plain patterns, which need a pass for every character of a long word.
+PLAIN = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[^\s@0-9]*[@0-9]\S*")
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet="ab1250@@..%- \né", max_size=50))
+def test_spans_are_those_of_the_plain_patterns(text):
+    mail, ip, token = ([m.span() for m in re.finditer(p, text)] for p in PLAIN)
+    spans = pii.pattern_spans(text)
+    assert [(a, b) for a, kind, b in spans if kind == 0] == mail
+    assert [(a, b) for a, kind, b in spans if kind == 1] == [(a, b) for a, b in ip if all(int(p) <= 255 for p in text[a:b].split("."))]
+    assert [m.span() for m in pii.TOKEN.finditer(text)] == token
+
+
+def test_very_long_words_take_one_pass():
+    start = time.perf_counter()
+    for text in ("1." * 3 + "9" * 5000, "9" * 1_000_000 + ".1", "\u8a9e" * 1_000_000, "a" * 1_000_000 + " me@example.org", "a@" * 200_000 + "b.c"):
+        spans = pii.pattern_spans(text)
+        pii.tokens(text, spans)
+        assert len(spans) == ("." in text and "@" in text)
+    assert time.perf_counter() - start < 60

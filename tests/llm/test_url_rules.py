@@ -38,3 +38,34 @@ def test_mined_rules_block_bad_combinations(spark):
 def test_empty_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert url_rules.judge_urls(pages, pages.withColumn("bad", F.lit(True))).count() == 0
+
+
+def test_mined_rules_match_brute_force(spark):
+    """Every combination of words on enough pages, mostly bad ones, blocks the pages that hold it."""
+    from itertools import combinations
+    from random import Random
+
+    rng = Random(2)
+    words = ["ant", "bee", "cow", "dog", "elk", "fox"]
+    labelled = [(tuple(sorted(rng.sample(words, rng.randint(1, 4)))), rng.random() < 0.4) for _ in range(300)]
+    labelled = [(w, bad or {"ant", "fox"} <= {*w}) for w, bad in labelled] + [(("gnu", "hen", "owl"), True)] * 30
+    blocking = set()
+    for size in range(1, 5):
+        for combo in combinations([*words, "gnu", "hen", "owl"], size):
+            hits = [bad for w, bad in labelled if {*combo} <= {*w}]
+            if sum(hits) >= 20 and sum(hits) / len(hits) >= 0.8:
+                blocking.add(combo)
+    pages = [tuple(sorted(c)) for size in (1, 2, 3) for c in combinations([*words, "hen"], size)]
+    df = spark.createDataFrame([(i, "x://" + "-".join(w)) for i, w in enumerate(pages)], "page_id long, url string")
+    train = spark.createDataFrame([("x://" + "/".join(w), bad) for w, bad in labelled], "url string, bad boolean")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(df, train).collect()}
+    # The words of the repeated title stand for each other, so one of them is enough.
+    expected = {i: "block" if any({*b} <= {*w} for b in blocking) else "allow" for i, w in enumerate(pages)}
+    assert got == expected and {"allow", "block"} == {*got.values()}
+
+
+def test_long_repeated_titles_stay_cheap(spark):
+    title = "-".join("".join(chr(97 + int(d)) for d in str(i + 1000)) for i in range(60))
+    train = spark.createDataFrame([(f"http://a.net/{title}/{i}", True) for i in range(100)], "url string, bad boolean")
+    pages = spark.createDataFrame([(1, f"http://b.net/{title}"), (2, "http://b.info/other")], "page_id long, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, train).collect()} == {1: "block", 2: "allow"}

@@ -52,3 +52,12 @@ def test_damage_is_reported():
     assert [r["problem"] for r in warc.read_records([good[0], wrong])] == [None, "the payload does not match its digest"]
     assert [bool(r["problem"]) for r in warc.read_records([good[0] + good[1][:-12]])] == [False, True]
     assert [bool(r["problem"]) for r in warc.read_records([b"not gzip"])] == [True]
+
+
+def test_reading_goes_on_after_other_and_damaged_records():
+    # An archive made up for the test: its description first, then a record with a wrong digest.
+    note = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 9\r\n\r\nsoftware:\r\n\r\n"
+    wrong = warc.record_member(5, "http://a", b"text", hashlib.sha1(b"other").hexdigest(), None)
+    found = list(warc.read_records([gzip.compress(note), wrong, *members([b"one", b"two"])]))
+    assert [r.get("record_type") for r in found] == ["warcinfo", None, "response", "response"]
+    assert [r.get("payload") for r in found] == [b"software:", None, b"one", b"two"]
