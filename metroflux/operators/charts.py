@@ -4,7 +4,6 @@ flow nodes, paired t-tests and series ordering."""
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from metroflux.sources.sinks import materialize
+
 
 def waterfall(df: DataFrame, step_col: str, value_col: str) -> DataFrame:
     """Change per step with the running total before and after it, plus a final total row.
@@ -60,20 +61,22 @@ def hierarchy_totals(df: DataFrame, levels: Sequence[str], metrics: dict) -> Dat
 def subtree(edges: DataFrame, root: str, node_col: str = "node", parent_col: str = "parent") -> DataFrame:
     """All descendants of ``root`` in an (id, parent) table, with depth (children are depth 1).
 
-    Evaluated by Spark's recursive common table expression; the edge table is the only input.
-    """
-    spark = edges.sparkSession
-    view = f"__edges_{uuid.uuid4().hex}"
-    edges.select(F.col(node_col).alias("node"), F.col(parent_col).alias("parent")).createOrReplaceTempView(view)
-    sql = f"""
-    WITH RECURSIVE walk(node, parent, depth) AS (
-      SELECT node, parent, 1 FROM {view} WHERE parent = :root
-      UNION ALL
-      SELECT e.node, e.parent, w.depth + 1 FROM {view} e JOIN walk w ON e.parent = w.node
-    )
-    SELECT node, parent, CAST(depth AS INT) AS depth FROM walk
+    Every node points at an ancestor, first its parent. Each round moves the pointer on to where that ancestor
+    points, which doubles its reach, until it stands at ``root``; nodes that pass a top on the way are dropped.
+    A hierarchy of a million levels takes twenty rounds, each a stored table. Repeated rows count once, and a
+    circle that ``root`` is not part of has no descendants of it.
     """
-    return spark.sql(sql, args={"root": root})
+    spark, name = edges.sparkSession, F.lit(root)
+    known = edges.select(F.col(node_col).alias("node"), F.col(parent_col).alias("parent")).distinct()
+    known = known.filter(F.col("parent").isNotNull() & ~F.col("node").eqNullSafe(name))
+    now = materialize(spark, known.withColumns({"up": F.col("parent"), "depth": F.lit(1)}), "subtree")
+    for _ in range(now.count().bit_length() + 1):
+        if now.filter(F.col("up") != name).isEmpty():
+            break
+        above = now.select(F.col("node").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more")).distinct()
+        moved = now.filter(F.col("up") != name).join(above, "up").select("node", "parent", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+        now = materialize(spark, now.filter(F.col("up") == name).union(moved).distinct(), "subtree")
+    return now.filter(F.col("up") == name).select("node", "parent", "depth")
 
 
 def flow_nodes(links: DataFrame, source: str, target: str, value: str) -> DataFrame:

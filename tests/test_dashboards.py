@@ -142,6 +142,14 @@ def test_subtree_small(spark):
     assert got == [("b", 1), ("c", 2), ("d", 1)]
 
 
+def test_subtree_of_a_deep_hierarchy(spark):
+    # A chain of 10,000 levels with a twig at each, and a circle beside it.
+    chain = [(str(i + 1), str(i)) for i in range(10_000)] + [(f"twig{i}", str(i)) for i in range(10_000)]
+    edges = spark.createDataFrame([*chain, *chain[:5], ("0", None), ("x", "y"), ("y", "x")], "node string, parent string")
+    got = {r["node"]: r["depth"] for r in charts.subtree(edges, "100").collect()}
+    assert got == {str(i): i - 100 for i in range(101, 10_001)} | {f"twig{i}": i - 99 for i in range(100, 10_000)}
+
+
 def test_filter_predicates_null_semantics(spark):
     df = spark.createDataFrame([("N",), ("Y",), (None,)], "f string")
     assert df.filter(dashboard.filter_predicate("f", "!=", "N")).count() == 1
