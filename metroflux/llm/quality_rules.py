@@ -152,4 +152,4 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the keep verdict of every document."""
     measured = materialize(spark, measure_documents(read_table(spark, tables_dir, "documents")), "document_statistics")
-    return judge_documents(measured).select("doc_id", *STATISTICS, "base_failed", "rule_failed", "host_rate", "kept")
+    return judge_documents(measured).select("doc_id", *STATISTICS, "base_failed", "kept", "rule_failed", "host_rate")
