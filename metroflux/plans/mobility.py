@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metroflux.functions.codes import station_id
 from metroflux.functions.time import seconds_between
 from metroflux.operators import series
+from metroflux.operators.forecast import forecast
 from metroflux.operators.joins import bounded_broadcast, join_dimension
 from metroflux.session import output_path
 from metroflux.sources.sinks import write_parquet
@@ -123,6 +124,12 @@ FROM j WINDOW w AS (PARTITION BY month)
 """
 
 
+def bus_speed_outlook(spark: SparkSession, tables_dir: str, periods: int = 12) -> DataFrame:
+    """Mean monthly bus speed per borough, forecast ``periods`` months ahead with an 80% band; lasting changes of the trend are followed."""
+    speeds = bus_rows(read_table(spark, tables_dir, "bus_metrics")).groupBy("borough", first_of_month("month").alias("month")).agg(F.avg("average_speed").alias("speed"))
+    return forecast(speeds, "borough", "month", "speed", periods)
+
+
 # --- waiting times -----------------------------------------------------------------------------
 
 def pickup_wait_levels(spark: SparkSession, tables_dir: str, bins: int = 20) -> DataFrame:
