@@ -3,11 +3,13 @@
 An item of m characters that stands in a text with at most k edits leaves m - q + 1 - kq of its
 character q-grams intact, all within k diagonals of each other. Shared q-grams are counted in
 overlapping diagonal bands; bands that reach the bound are verified by banded alignment. Case of ASCII
-letters and the kind of white space don't count. Items go to the tasks in blocks of bounded size, one
-pass over the documents per block.
+letters and the kind of white space don't count. Short items take shorter q-grams, so that the bound is at
+least one for every item. Items go to the tasks in blocks of bounded size, one pass over the documents per
+block.
 
-Defined results: NULL or empty texts and items shorter than ``2 q`` match nothing; repeated rows and
-repeated items are each reported; empty tables give an empty result.
+Defined results: NULL or empty texts match nothing, nor do items shorter than ``min_chars``, which are
+everyday words and no sign of a leak; repeated rows and repeated items are each reported; empty tables give
+an empty result.
 """
 
 from __future__ import annotations
@@ -36,9 +38,11 @@ def characters(data: bytes) -> np.ndarray:
     return points
 
 
-def grams(points: np.ndarray) -> np.ndarray:
-    """A number per q-gram; equal q-grams have equal numbers."""
-    return rolling_words((points ^ (points >> 8) * 31 ^ (points >> 16) * 57).astype(np.uint8), Q)
+def grams(points: np.ndarray, q: int) -> np.ndarray:
+    """A number per q-gram, q being at most 8; equal q-grams have equal numbers."""
+    data = (points ^ (points >> 8) * 31 ^ (points >> 16) * 57).astype(np.uint8)
+    words = rolling_words(np.concatenate([data, np.zeros(Q - q, np.uint8)]), Q)
+    return words & np.uint64(256 ** q - 1)
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int]:
@@ -71,16 +75,29 @@ def whole_copy(item: np.ndarray, text: np.ndarray) -> int:
     return at // 4 if at >= 0 else -1
 
 
+def leak_finders(items: list[tuple[int, str]], max_edit_share: float, min_chars: int) -> list[LeakFinder]:
+    """Finders for all ``items``, given as (id, text), each for those that take the same q-grams."""
+    groups: dict[tuple[int, int], list[tuple[int, np.ndarray, int]]] = {}
+    for name, text in items:
+        points = characters((text or "").encode("utf-8", "replace"))
+        if len(points) >= max(1, min_chars):
+            edits = int(max_edit_share * len(points))
+            # Short items are kept apart by their edits, so that their bands stay narrower than they are.
+            kind = (min(Q, len(points) // (edits + 1)), edits if len(points) < 5 * Q else -1)
+            groups.setdefault(kind, []).append((name, points, edits))
+    return [LeakFinder(q, group) for (q, _), group in sorted(groups.items(), key=lambda g: g[0])]
+
+
 class LeakFinder:
-    """Finds items, given as (id, text), in slices of documents."""
+    """Finds items, given as (id, characters, most edits), in documents by the q-grams they share."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edit_share: float):
-        self.items = [(i, p) for i, t in items if len(p := characters((t or "").encode("utf-8", "replace"))) >= 2 * Q]
-        self.edits = np.array([int(max_edit_share * len(p)) for _, p in self.items], dtype=np.int64)
+    def __init__(self, q: int, items: list[tuple[int, np.ndarray, int]]):
+        self.q, self.items = q, [(name, points) for name, points, _ in items]
+        self.edits = np.array([edits for *_, edits in items], dtype=np.int64)
         sizes = np.array([len(p) for _, p in self.items], dtype=np.int64)
-        self.least = np.maximum(1, sizes - Q + 1 - Q * self.edits)
+        self.least = np.maximum(1, sizes - q + 1 - q * self.edits)
         self.width = int(self.edits.max(initial=0)) + 1
-        keys = [grams(p) for _, p in self.items]
+        keys = [grams(p, q) for _, p in self.items]
         key = np.concatenate([*keys, np.zeros(0, np.uint64)])
         order = np.argsort(key, kind="stable")
         self.key = key[order]
@@ -95,7 +112,7 @@ class LeakFinder:
 
     def candidates(self, points: np.ndarray) -> set[tuple[int, int]]:
         """(item, first diagonal of its band) where enough q-grams are shared."""
-        text = grams(points)
+        text = grams(points, self.q)
         at = np.flatnonzero(self.known[self._slot(text)])
         first, last = (np.searchsorted(self.key, text[at], side=s) for s in ("left", "right"))
         counts = last - first
@@ -138,10 +155,11 @@ class LeakFinder:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.1, block_chars: int = 4_000_000,
-               key: str = "doc_id", text: str = "text") -> DataFrame:
+               key: str = "doc_id", text: str = "text", min_chars: int = Q) -> DataFrame:
     """(``key``, ``item_id``, ``start``, ``end``, ``edits``) for every benchmark item found in a document.
 
     ``start`` and ``end`` count characters; an item may differ by ``max_edit_share`` of its length.
+    Items of fewer than ``min_chars`` characters are not looked for.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"))
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
@@ -151,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = LeakFinder(shared.value, max_edit_share)
+            finders = leak_finders(shared.value, max_edit_share, min_chars)
             for batch in batches:
                 found: list[tuple] = []
                 for row, data, offsets in text_slices(batch.column(1), 2_000_000):
@@ -161,15 +179,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edit_share: float = 0.
                         points, starts = None, starts
                     for k in range(len(offsets) - 1):
                         own = points[starts[k]:starts[k + 1]] if points is not None else characters(data[offsets[k]:offsets[k + 1]].tobytes())
-                        if len(own) >= Q:
-                            found += [(row + k, *leak) for leak in finder.find(own)]
+                        found += [(row + k, *leak) for finder in finders for leak in finder.find(own)]
                 columns = list(zip(*found, strict=True)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(columns[0], pa.int64())), *(pa.array(c, t) for c, t in zip(columns[1:], [pa.int64()] * 3 + [pa.int32()], strict=True))],
                                                  ["key", "item_id", "start", "end", "edits"])
 
         return rows.mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, {LEAK}")
 
-    parts = [[tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()] for b in range(blocks)]
+    # One block at a time is on the driver.
+    parts = ([tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()] for b in range(blocks))
     return reduce(DataFrame.union, map(search, parts)).withColumnRenamed("key", key)
 
 

@@ -60,6 +60,25 @@ def test_finds_items_within_the_budget_and_nothing_else(spark):
     assert leaks.find_leaks(df.limit(0), bench).count() == 0 and leaks.find_leaks(df, bench.limit(0)).count() == 0
 
 
+def within(item, text, most):
+    """Whether a stretch of ``text`` is at most ``most`` edits from ``item``."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(last + (c != d), row[j] + 1, row[j - 1] + 1)
+    return min(row) <= most
+
+
+def test_short_items_match_a_plain_search(spark):
+    rng = random.Random(8)
+    items = [(m, prose(rng, m)) for m in range(8, 48)] + [(200, prose(rng, 200)), (3, "abc")]
+    docs = [(d, prose(rng, rng.choice([0, 3, 40])) + edit(items[d % 40][1], rng, d // 40 % 6) + prose(rng, rng.choice([0, 50]))) for d in range(400)]
+    found = leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(d, i) for d, text in docs for i, item in items if i >= 8 and within(item, text, len(item) // 10)}
+    assert len(expected) > 150 and {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 def test_alignment_matches_full_table():
     rng = random.Random(1)
     for _ in range(40):
