@@ -45,6 +45,7 @@ OUTSIDE = 0xFF  # never occurs in UTF-8
 LAST_ID = np.iinfo(np.int64).max
 BLOCK_BYTES = 2_000_000
 SHARD_ROWS = 30_000
+SLICE = 20_000  # anchors whose surroundings are cut out at once
 
 
 def _squeeze(data: bytes) -> bytes:
@@ -170,13 +171,23 @@ class Block:
                 keep[part], hot[part] = (f[:len(part)] for f in flags[bucket])
         at = self.at[keep]
         doc = np.searchsorted(self.ends, at, side="right") - 1
-        place = at[:, None] + np.arange(-(PLACES - 1), AROUND - PLACES + 1)[None, :]
-        inside = (place >= self.ends[doc][:, None]) & (place < self.ends[doc + 1][:, None])
-        bytes_ = np.where(inside, self.data[np.clip(place, 0, len(self.data) - 1)], OUTSIDE).astype(np.uint8)
-        first, which = distinct_rows(bytes_)
+        # A run of one character has an anchor at every byte, nearly all with equal surroundings: only distinct ones are kept.
+        texts, firsts, known = [np.zeros((0, AROUND), np.uint8)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for a in range(0, len(at), SLICE):
+            part = slice(a, a + SLICE)
+            place = at[part, None] + np.arange(-(PLACES - 1), AROUND - PLACES + 1)[None, :]
+            inside = (place >= self.ends[doc[part]][:, None]) & (place < self.ends[doc[part] + 1][:, None])
+            around = np.where(inside, self.data[np.clip(place, 0, len(self.data) - 1)], OUTSIDE).astype(np.uint8)
+            rows, of = distinct_rows(around)
+            known.append(of + sum(map(len, firsts)))
+            texts.append(around[rows])
+            firsts.append(rows + a)
+        bytes_, which = np.concatenate(texts), np.concatenate(known)
+        rows, of = distinct_rows(bytes_)
+        bytes_, first, which = bytes_[rows], np.concatenate(firsts)[rows], of[which]
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, which, self.ids[doc])
-        return at, self.ids[doc], which, owner, bytes_[first], hot[keep][first]
+        return at, self.ids[doc], which, owner, bytes_, hot[keep][first]
 
 
 def refine_suffixes(text: np.ndarray, depth: int) -> np.ndarray:

@@ -46,6 +46,7 @@ def test_matches_brute_force(spark, monkeypatch):
     want = brute_force(docs)
     for size in (8_000_000, 2000):
         monkeypatch.setattr(dedup, "BLOCK_BYTES", size)
+        monkeypatch.setattr(dedup, "SLICE", size // 50)
         got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in dedup.remove_repeated_passages(df).collect())
         assert got == want
         got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in dedup.remove_repeated_passages(df, hot_rows=5).collect())
