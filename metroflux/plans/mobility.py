@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from metroflux.functions.codes import station_id
 from metroflux.functions.time import seconds_between
-from metroflux.operators import series
+from metroflux.operators import geo, series
 from metroflux.operators.forecast import forecast
 from metroflux.operators.joins import bounded_broadcast, join_dimension
 from metroflux.session import output_path
-from metroflux.sources.sinks import write_parquet
+from metroflux.sources.sinks import materialize, write_parquet
 from metroflux.sources.tables import read_table
 
 SYSTEMWIDE = "Systemwide"
@@ -124,6 +124,27 @@ FROM j WINDOW w AS (PARTITION BY month)
 """
 
 
+def zone_mobility_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups of each taxi service, subway stations with their train calls, and bus stops inside the shape, for every taxi zone.
+
+    Where shapes overlap, a station or stop counts in each of them.
+    """
+    zones = read_table(spark, tables_dir, "taxi_zones").select("LocationID", "Borough", "Zone")
+    shapes = read_table(spark, tables_dir, "zone_shapes").select("LocationID", geo.reproject_geometry(F.col("geometry")).alias("shape"))
+    calls = read_table(spark, tables_dir, "subway_stops").groupBy(station_id("stop_id").alias("stop_id")).agg(F.count(F.lit(1)).alias("calls"))
+    stations = read_table(spark, tables_dir, "stations").join(calls, "stop_id", "left").select(
+        F.col("stop_lon").alias("x"), F.col("stop_lat").alias("y"), F.lit(1).alias("stations"), F.coalesce("calls", F.lit(0)).alias("subway_calls"), F.lit(0).alias("bus_stops"))
+    stops = read_table(spark, tables_dir, "bus_stops").select(F.col("Longitude").alias("x"), F.col("Latitude").alias("y"), F.lit(0), F.lit(0), F.lit(1))
+    inside = ["stations", "subway_calls", "bus_stops"]
+    places = materialize(spark, stations.union(stops).groupBy("x", "y").agg(*[F.sum(c).alias(c) for c in inside]), "located_stops")
+    hits = geo.polygon_hits(places, "x", "y", shapes, "shape", ["LocationID"], cell=0.01)
+    out = zones.join(hits.join(places, ["x", "y"]).groupBy("found.LocationID").agg(*[F.sum(c).alias(c) for c in inside]), "LocationID", "left")
+    fleets = {"yellow": "yellow_trips", "green": "green_trips", "hail": "hail_trips"}
+    for name, table in fleets.items():
+        out = out.join(read_table(spark, tables_dir, table).groupBy(F.col("PULocationID").alias("LocationID")).agg(F.count(F.lit(1)).alias(name)), "LocationID", "left")
+    return out.select("LocationID", "Borough", "Zone", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in (*fleets, *inside)])
+
+
 def bus_speed_outlook(spark: SparkSession, tables_dir: str, periods: int = 12) -> DataFrame:
     """Mean monthly bus speed per borough, forecast ``periods`` months ahead with an 80% band; lasting changes of the trend are followed."""
     speeds = bus_rows(read_table(spark, tables_dir, "bus_metrics")).groupBy("borough", first_of_month("month").alias("month")).agg(F.avg("average_speed").alias("speed"))

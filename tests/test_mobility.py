@@ -1,8 +1,10 @@
 import pytest
 
-from metroflux.plans import mobility
+from pyspark.sql import functions as F
+
+from metroflux.plans import drift, geo, mobility
 from metroflux.streaming import subway_stream
-from tests.oracle import assert_matches_duckdb
+from tests.oracle import assert_matches_duckdb, duckdb_frame
 
 CASES = [
     (mobility.mobility_by_borough_month, mobility.MOBILITY_BY_BOROUGH_MONTH_SQL),
@@ -42,3 +44,44 @@ def test_late_corrections_replace_stored_times(spark, tmp_path):
     assert land(first, other) == [first, other]
     assert land(newer) == [newer, other]
     assert land(first) == [newer, other]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_drift_matches_duckdb(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = drift.trip_drift_by_month(spark, folder).cache()
+    assert_matches_duckdb(found.withColumn("drift", F.round("drift", 10)), folder, drift.TRIP_DRIFT_BY_MONTH_SQL, digits=7)
+    assert found.filter("drift < 0 OR drift > 1 OR (month = DATE '2024-01-01' AND drift <> 0)").isEmpty()
+
+
+def test_drift_without_baseline(spark):
+    counts = spark.createDataFrame([("yellow", "2024-02-01", "tip_amount", 1.0, 2), ("yellow", "2024-02-01", "payment_type", None, 2)],
+                                   "source string, month string, column_name string, value double, n long").withColumn("month", F.to_date("month"))
+    assert [(r["trips"], r["drift"]) for r in drift.distribution_drift(counts, "2024-01-01").collect()] == [(2, None)] * 2
+
+
+def encloses(rings, x, y):
+    """Whether an odd number of rings enclose the point."""
+    crossed = 0
+    for ring in rings:
+        for (ax, ay), (bx, by) in zip(ring, ring[1:], strict=False):
+            crossed += (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay)
+    return crossed % 2 == 1
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_zone_profile_matches_plain_search(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    got = {r["LocationID"]: tuple(r)[3:] for r in mobility.zone_mobility_profile(spark, folder).collect()}
+    shapes = {}
+    for r in sorted(geo.reproject_zone_vertices(spark, folder).collect(), key=lambda r: (r["LocationID"], r["ring"], r["seq"])):
+        shapes.setdefault(r["LocationID"], {}).setdefault(r["ring"], []).append((r["lon"], r["lat"]))
+    stations = duckdb_frame(folder, "SELECT stop_lon, stop_lat, (SELECT count(*) FROM subway_stops c WHERE regexp_replace(c.stop_id, '[NS]$', '') = s.stop_id) FROM stations s").values.tolist()
+    stops = duckdb_frame(folder, "SELECT Longitude, Latitude FROM bus_stops WHERE Longitude IS NOT NULL AND Latitude IS NOT NULL").values.tolist()
+    trips = [dict(duckdb_frame(folder, f"SELECT PULocationID, count(*) FROM {t}_trips GROUP BY 1").values.tolist()) for t in ("yellow", "green", "hail")]
+    zones = duckdb_frame(folder, "SELECT LocationID FROM taxi_zones")["LocationID"].tolist()
+    want = {}
+    for z in zones:
+        near = [calls for x, y, calls in stations if encloses(shapes.get(z, {}).values(), x, y)]
+        want[z] = (*(t.get(z, 0) for t in trips), len(near), sum(near), sum(encloses(shapes.get(z, {}).values(), x, y) for x, y in stops))
+    assert got == want and any(v[3] for v in want.values())
