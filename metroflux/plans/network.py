@@ -50,14 +50,18 @@ def shortest_times(links: DataFrame, origin: str, steps: int = 6) -> DataFrame:
     the smallest number of links among the quickest ways.
     """
     spark = links.sparkSession
+    ends = links.select(F.explode(F.array("from_station", "to_station")).alias("from_station")).distinct()
+    # A link from each station to itself keeps what is known beside what is new.
+    stay = ends.select("from_station", F.col("from_station").alias("to_station"), F.lit(0.0).alias("seconds"), F.lit(0).alias("n"))
+    hops = materialize(spark, links.select("from_station", "to_station", "seconds", F.lit(1).alias("n")).union(stay), "station_hops")
     best = spark.createDataFrame([(origin, (0.0, 0))], "station string, way struct<seconds: double, links: int>")
     fresh = best
     while not fresh.isEmpty():
         ways = fresh
         for _ in range(steps):
-            onward = ways.join(links, F.col("station") == F.col("from_station")).select(
-                F.col("to_station").alias("station"), F.struct((F.col("way.seconds") + F.col("seconds")).alias("seconds"), (F.col("way.links") + 1).alias("links")).alias("way"))
-            ways = ways.union(onward).groupBy("station").agg(F.min("way").alias("way"))
+            onward = ways.join(hops, F.col("station") == F.col("from_station")).select(
+                F.col("to_station").alias("station"), F.struct((F.col("way.seconds") + F.col("seconds")).alias("seconds"), (F.col("way.links") + F.col("n")).alias("links")).alias("way"))
+            ways = onward.groupBy("station").agg(F.min("way").alias("way"))
         old = best.select("station", F.col("way").alias("old"))
         moved = ways.join(old, "station", "full").select("station", F.least("way", "old").alias("way"), (F.col("old").isNull() | (F.col("way") < F.col("old"))).alias("fresh"))
         stored = materialize(spark, moved, "shortest_times")
