@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from metroflux.plans import taxi
+from metroflux.sources.sinks import spread
 from tests.oracle import rows_of
 
 ZONE_ATTRS = ["Borough", "Zone", "service_zone"]
@@ -185,3 +187,24 @@ def test_clean_ride_hail_matches_pandas(spark, request, folder):
     t = spark.read.parquet(f"{d}/hail_trips.parquet")
     z = spark.read.parquet(f"{d}/taxi_zones.parquet")
     _compare(taxi.clean_ride_hail(t, z), pandas_clean_ride_hail(t.toPandas(), z.toPandas()))
+
+
+def test_trip_features_of_one_packed_file_use_all_cores(spark, tmp_path):
+    day = F.lit("2024-03-04 08:00:00").cast("timestamp_ntz")
+    trips = spark.range(0, 60_000, 1, 1).select(
+        day.alias("tpep_pickup_datetime"), (day + F.make_dt_interval(mins=F.col("id") % 20 + 5)).alias("tpep_dropoff_datetime"),
+        (F.col("id") % 50).cast("int").alias("PULocationID"), (F.col("id") % 7 + 1.0).alias("trip_distance"),
+        F.lit(12.0).alias("fare_amount"), F.lit(15.0).alias("total_amount"), F.lit(0.5).alias("extra"))
+    trips.write.parquet(f"{tmp_path}/trips")
+    out = taxi.taxi_feature_table(spark.read.parquet(f"{tmp_path}/trips"), *taxi.YELLOW_TIMES)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
+def test_spread_keeps_every_row(spark):
+    rows = spark.range(0, 50_000, 1, 1).select((F.col("id") % 9).alias("a"))
+    dealt = spread(rows)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) <= 10_001
+    assert sorted(dealt.groupBy("a").count().collect()) == sorted(rows.groupBy("a").count().collect())
+    assert spread(rows.limit(0)).count() == 0
